@@ -120,3 +120,8 @@ CART_CONVERTED = "전환"
 
 # Orders whose items minus discounts reach this many won ship for free.
 FREE_SHIPPING_THRESHOLD = 50000
+
+
+def as_nullable(schema: T.StructType) -> T.StructType:
+    """The same columns with every field nullable, as raw data arrives."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])

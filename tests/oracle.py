@@ -12,14 +12,15 @@ import os
 
 import duckdb
 
-PLAN_MODULES = ("orders", "products", "delivery", "quality", "questions")
+JOB_MODULES = tuple(f"tallyframe.plans.{m}" for m in ("orders", "products", "delivery", "quality", "questions")) + (
+    "tallyframe.streaming.shop_streams",)
 
 
 def reference_pairs() -> list[tuple[str, object, str]]:
     """(name, job, SQL) for every job that has a ``<NAME>_SQL`` constant beside it."""
     pairs = []
-    for mod_name in PLAN_MODULES:
-        mod = importlib.import_module(f"tallyframe.plans.{mod_name}")
+    for mod_name in JOB_MODULES:
+        mod = importlib.import_module(mod_name)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, f"{name.upper()}_SQL", None)
             if sql is not None and fn.__module__ == mod.__name__:
