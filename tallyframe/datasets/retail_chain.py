@@ -29,6 +29,7 @@ from tallyframe.functions.draws import (
     uniform,
     weighted,
 )
+from tallyframe.operators.updates import fan_out
 from tallyframe.plans.retail import reconcile_sales
 from tallyframe.sinks import write_table
 from tallyframe.sources.tables import table_path
@@ -265,15 +266,15 @@ class RetailChainBuilder:
     def sale_items(self, headers: DataFrame) -> DataFrame:
         """One to four lines per sale, each a product of the sale's tenant.
 
-        A sale fans out with ``explode(sequence(0, k))``; line ``i`` of sale
+        A sale fans out into ``k + 1`` rows (``fan_out``); line ``i`` of sale
         ``s`` gets id ``s * 10 + i``. The product is one of the tenant's
         first seven (products are dealt to tenants round-robin).
         """
         products = self.tables["products"].select("product_id", "dept_category", F.col("unit_price"))
         n_tenants = self.n["tenants"]
-        lines = headers.select(
-            "sale_id", "tenant_id", F.year("sold_at").alias("_year"), F.month("sold_at").alias("_month"),
-            F.explode(F.sequence(F.lit(0), draw_mod("item.count", "sale_id", 4).cast("int"))).alias("_i"))
+        lines = fan_out(headers.select("sale_id", "tenant_id", F.year("sold_at").alias("_year"),
+                                       F.month("sold_at").alias("_month")),
+                        draw_mod("item.count", "sale_id", 4), "_i")
         lines = lines.withColumn("sale_item_id", F.col("sale_id") * 10 + F.col("_i"))
         lines = lines.withColumn(
             "product_id", F.col("tenant_id") + F.lit(n_tenants) * draw_mod("item.product", "sale_item_id", 7))

@@ -19,6 +19,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the table at ``path`` (for example several inserts into one table)."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
