@@ -163,3 +163,109 @@ SELECT *, promo_revenue::DOUBLE / promo_days AS promo_daily,
             THEN (promo_revenue::DOUBLE / promo_days) / (other_revenue::DOUBLE / other_days) - 1 END AS lift
 FROM o
 """
+
+
+def sales_rollup(sales: DataFrame, stores: DataFrame, districts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Normal sales and net amount rolled up from store to district to region to a grand total.
+
+    Sales are summed per store before the (small) location tables join in.
+    Rows with null ``store_name`` are district subtotals, null ``district_name``
+    region subtotals, and all three null the grand total.
+    """
+    per_store = sales.where(F.col("sale_status") == NORMAL_SALE).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum("net_amount").alias("_net"))
+    placed = (per_store.join(stores.select("store_id", "district_id", "store_name"), "store_id")
+              .join(districts.select("district_id", "region_id", "district_name"), "district_id")
+              .join(regions.select("region_id", "region_name"), "region_id"))
+    return placed.rollup("region_name", "district_name", "store_name").agg(
+        F.sum("_sales").cast("long").alias("sales"), F.sum("_net").cast("decimal(18,2)").alias("net_amount"))
+
+
+def chain_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Geographic roll-up of a chain dataset's normal sales."""
+    return sales_rollup(*(_read(spark, folder, t) for t in ("sales", "stores", "districts", "regions")))
+
+
+CHAIN_SALES_ROLLUP_SQL = """
+SELECT r.region_name, d.district_name, s.store_name, count(*) AS sales, sum(h.net_amount)::DECIMAL(18,2) AS net_amount
+FROM sales h JOIN stores s USING (store_id) JOIN districts d USING (district_id) JOIN regions r USING (region_id)
+WHERE h.sale_status = '정상'
+GROUP BY ROLLUP (r.region_name, d.district_name, s.store_name)
+"""
+
+
+def grade_concentration(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """Normal sales and net amount by member grade, with each grade's share of the total.
+
+    Guest sales (no member) form the row with a null grade. Sales are summed
+    per member first, so a heavy member adds one row to the join.
+    """
+    normal = sales.where(F.col("sale_status") == NORMAL_SALE)
+    per_member = normal.groupBy("member_id").agg(F.count(F.lit(1)).alias("_sales"),
+                                                 F.sum("net_amount").alias("_net"))
+    graded = per_member.join(members.select("member_id", "grade"), "member_id", "left")
+    members_per_grade = members.groupBy("grade").agg(F.count(F.lit(1)).alias("members"))
+    totals = graded.groupBy("grade").agg(
+        F.count(F.col("member_id")).alias("buyers"),
+        F.sum("_sales").cast("long").alias("sales"),
+        F.sum("_net").cast("decimal(18,2)").alias("net_amount"))
+    all_net = normal.select(F.sum("net_amount")).scalar()
+    return totals.join(members_per_grade, "grade", "full").select(
+        "grade", F.coalesce(F.col("members"), F.lit(0)).cast("long").alias("members"),
+        F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"),
+        F.coalesce(F.col("sales"), F.lit(0)).cast("long").alias("sales"),
+        F.coalesce(F.col("net_amount"), F.lit(0)).cast("decimal(18,2)").alias("net_amount"),
+        (F.coalesce(F.col("net_amount"), F.lit(0)).cast("double") / all_net.cast("double")).alias("share_of_net"))
+
+
+def member_grade_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a chain dataset's normal net sales held by each member grade."""
+    return grade_concentration(_read(spark, folder, "sales"), _read(spark, folder, "members"))
+
+
+MEMBER_GRADE_CONCENTRATION_SQL = """
+WITH n AS (SELECT * FROM sales WHERE sale_status = '정상'),
+pm AS (SELECT member_id, count(*) AS s, sum(net_amount) AS v FROM n GROUP BY 1),
+t AS (SELECT m.grade, count(pm.member_id) AS buyers, sum(pm.s) AS sales, sum(pm.v) AS net
+      FROM pm LEFT JOIN members m USING (member_id) GROUP BY 1),
+mg AS (SELECT grade, count(*) AS members FROM members GROUP BY 1)
+SELECT coalesce(t.grade, mg.grade) AS grade, coalesce(mg.members, 0) AS members, coalesce(t.buyers, 0) AS buyers,
+       coalesce(t.sales, 0)::BIGINT AS sales, coalesce(t.net, 0)::DECIMAL(18,2) AS net_amount,
+       coalesce(t.net, 0)::DOUBLE / (SELECT sum(net_amount) FROM n) AS share_of_net
+FROM t FULL JOIN mg ON t.grade IS NOT DISTINCT FROM mg.grade
+"""
+
+
+def visit_conversion(visits: DataFrame, sales: DataFrame) -> DataFrame:
+    """Visits and normal sales per store and month, and sales per visit.
+
+    Both sides are aggregated to (store, month) before they are joined, so the
+    join is between two small tables; months with sales but no visits keep a
+    null conversion.
+    """
+    v = visits.groupBy("store_id", F.trunc("visited_at", "month").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"))
+    s = (sales.where(F.col("sale_status") == NORMAL_SALE)
+         .groupBy("store_id", F.trunc("sold_at", "month").cast("date").alias("month"))
+         .agg(F.count(F.lit(1)).alias("sales")))
+    j = v.join(s, ["store_id", "month"], "full")
+    return j.select("store_id", "month", F.coalesce(F.col("visits"), F.lit(0)).alias("visits"),
+                    F.coalesce(F.col("sales"), F.lit(0)).alias("sales"),
+                    F.when(F.col("visits") > 0, F.coalesce(F.col("sales"), F.lit(0)) / F.col("visits"))
+                    .alias("sales_per_visit"))
+
+
+def visit_conversion_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit-to-sale conversion per store and month of a chain dataset."""
+    return visit_conversion(_read(spark, folder, "visits"), _read(spark, folder, "sales"))
+
+
+VISIT_CONVERSION_BY_STORE_SQL = """
+WITH v AS (SELECT store_id, date_trunc('month', visited_at)::DATE AS month, count(*) AS visits FROM visits GROUP BY 1, 2),
+s AS (SELECT store_id, date_trunc('month', sold_at)::DATE AS month, count(*) AS sales FROM sales
+      WHERE sale_status = '정상' GROUP BY 1, 2)
+SELECT coalesce(v.store_id, s.store_id) AS store_id, coalesce(v.month, s.month) AS month,
+       coalesce(v.visits, 0) AS visits, coalesce(s.sales, 0) AS sales,
+       CASE WHEN v.visits > 0 THEN coalesce(s.sales, 0)::DOUBLE / v.visits END AS sales_per_visit
+FROM v FULL JOIN s ON v.store_id = s.store_id AND v.month = s.month
+"""

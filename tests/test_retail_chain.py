@@ -25,7 +25,9 @@ def chain(spark):
     return folder, tables, con
 
 
-@pytest.mark.parametrize("name", ["reconcile_sale_totals", "stockout_lost_value", "promotion_effect"])
+@pytest.mark.parametrize("name", ["reconcile_sale_totals", "stockout_lost_value", "promotion_effect",
+                                  "chain_sales_rollup", "member_grade_concentration",
+                                  "visit_conversion_by_store"])
 def test_chain_job_matches_reference_sql(spark, chain, name):
     folder, _, con = chain
     df = getattr(retail, name)(spark, folder)
