@@ -30,9 +30,16 @@ from tallyframe.sources.tables import Tables
 
 
 def category_roots(t: Tables) -> DataFrame:
-    """``category_id`` -> ``root_id`` (depth-1 ancestor) for every category."""
-    return walk_to_root(t.categories, "category_id", "parent_id", "name").select(
-        "category_id", "root_id")
+    """``category_id`` -> ``root_id``, its depth-1 ancestor, for every category.
+
+    The walk follows parents to a category without one; ``root_id`` is null
+    when that category is not a depth-1 category (a broken link higher up) or
+    the walk fails.
+    """
+    walked = walk_to_root(t.categories, "category_id", "parent_id", "name").select("category_id", "root_id")
+    depths = t.categories.select(F.col("category_id").alias("root_id"), F.col("depth").alias("_root_depth"))
+    return walked.join(depths, "root_id", "left").select(
+        "category_id", F.when(F.col("_root_depth") == 1, F.col("root_id")).alias("root_id"))
 
 
 def category_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +237,10 @@ def top_rated_category(spark: SparkSession, root: str) -> DataFrame:
 
 _SQL_ROOTS = """
 roots AS (
-  SELECT c.category_id, coalesce(g.category_id, m.category_id, c.category_id) AS root_id
+  SELECT c.category_id,
+         CASE WHEN c.parent_id IS NULL THEN CASE WHEN c.depth = 1 THEN c.category_id END
+              WHEN m.parent_id IS NULL THEN CASE WHEN m.depth = 1 THEN m.category_id END
+              WHEN g.parent_id IS NULL THEN CASE WHEN g.depth = 1 THEN g.category_id END END AS root_id
   FROM categories c LEFT JOIN categories m ON m.category_id = c.parent_id
   LEFT JOIN categories g ON g.category_id = m.parent_id)
 """
