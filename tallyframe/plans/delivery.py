@@ -149,8 +149,8 @@ def rating_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     several, the furthest along (then the highest id) is taken.
     """
     t = Tables(spark, root)
-    reviews = (t.reviews.dropDuplicates(["review_id"]).where(F.col("rating").between(1, 5))
-               .select("review_id", "order_line_id", "rating"))
+    reviews = (t.reviews.where(F.col("rating").between(1, 5)).select("review_id", "order_line_id", "rating")
+               .dropDuplicates(["review_id"]))
     lines = lines_once(t).select("order_line_id", "order_id")
     ships = current_shipments(t.shipments)
     per_order = ships.groupBy("order_id").agg(
@@ -197,17 +197,14 @@ WHERE o.order_status <> '취소' AND o.order_id NOT IN (SELECT order_id FROM shi
 """
 
 
-def clean_sessions(t: Tables) -> DataFrame:
-    """Distinct sessions with normalised device (lower) and channel (NFC)."""
-    return (t.sessions.dropDuplicates(["session_id"])
-            .withColumn("device", lower_code("device"))
-            .withColumn("channel", clean_code("channel")))
-
-
 def session_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Bounce and conversion of visit sessions by channel and device."""
-    sessions = clean_sessions(Tables(spark, root)).where(
-        F.col("device").isin(*DEVICES) & F.col("channel").isin(*CHANNELS))
+    t = Tables(spark, root)
+    # Copies of a session are identical: normalise and filter first, then de-duplicate.
+    sessions = (t.sessions.select("session_id", lower_code("device").alias("device"),
+                                  clean_code("channel").alias("channel"), "is_bounce", "did_order", "duration_sec")
+                .where(F.col("device").isin(*DEVICES) & F.col("channel").isin(*CHANNELS))
+                .dropDuplicates(["session_id"]))
     return sessions.groupBy("channel", "device").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.col("is_bounce").cast("long")).alias("bounces"),

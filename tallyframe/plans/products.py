@@ -183,8 +183,8 @@ WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.product_id = p.product_id)
 
 
 def rated_reviews(t: Tables) -> DataFrame:
-    """Distinct reviews with a rating within 1..5."""
-    return t.reviews.dropDuplicates(["review_id"]).where(F.col("rating").between(1, 5))
+    """Distinct reviews with a rating within 1..5 (filtered before de-duplication: copies are identical)."""
+    return t.reviews.where(F.col("rating").between(1, 5)).dropDuplicates(["review_id"])
 
 
 def products_above_mean_rating(spark: SparkSession, root: str) -> DataFrame:
@@ -343,8 +343,8 @@ FROM per a LEFT JOIN per b ON b.category_id = a.category_id AND b.quarter = a.qu
 def status_value_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly value of normal, cancelled and returned lines, and the cancel rate."""
     t = Tables(spark, root)
-    lines = (lines_once(t)
-             .where((F.col("quantity") >= 1) & F.col("unit_price").isNotNull())
+    lines = (t.order_lines.where((F.col("quantity") >= 1) & F.col("unit_price").isNotNull())
+             .dropDuplicates(["order_line_id"])
              .join(t.products.select("product_id"), "product_id", "left_semi")
              .join(orders_once(t).select("order_id", "ordered_at"), "order_id")
              .select(month_of("ordered_at").alias("month"), clean_code("item_status").alias("status"),
@@ -382,7 +382,9 @@ FROM a
 def distinct_product_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per product: live lines and a HyperLogLog++ estimate of distinct buyers."""
     t = Tables(spark, root)
-    lines = (lines_once(t).where(clean_code("item_status") != CANCELLED)
+    lines = (t.order_lines.select("order_line_id", "order_id", "product_id",
+                                  clean_code("item_status").alias("item_status"))
+             .where(F.col("item_status") != CANCELLED).dropDuplicates(["order_line_id"])
              .join(orders_once(t).select("order_id", "customer_id"), "order_id"))
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),

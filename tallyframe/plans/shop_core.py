@@ -50,10 +50,14 @@ def counted_lines(t: Tables, product_cols: tuple[str, ...] = ()) -> DataFrame:
     """
     products = t.products.select(
         "product_id", *[F.col(c).alias(f"product_{c}") for c in product_cols])
-    lines = lines_once(t).withColumn("item_status", clean_code("item_status"))
-    return (lines.where(counts_toward_revenue(F.col("item_status")))
-            .join(products, "product_id")
-            .withColumn("revenue", line_value()))
+    # Copies of a line are identical, so filtering before de-duplication gives
+    # the same lines; it lets the quantity and price tests reach the Parquet
+    # scan and keeps cancelled lines out of the shuffle.
+    lines = (t.order_lines.where((F.col("quantity") >= 1) & F.col("unit_price").isNotNull())
+             .withColumn("item_status", clean_code("item_status"))
+             .where(F.col("item_status") != F.lit(CANCELLED))
+             .dropDuplicates(["order_line_id"]))
+    return lines.join(products, "product_id").withColumn("revenue", line_value())
 
 
 def line_seller(line_seller_col: str = "seller_id",
