@@ -175,3 +175,25 @@ FROM orders o JOIN customer c ON c.c_custkey = o.o_custkey JOIN nation n ON n.n_
 JOIN region r ON r.r_regionkey = n.n_regionkey
 GROUP BY ROLLUP (r.r_name, n.n_name)
 """
+
+
+def suppliers_above_mean_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers whose line revenue exceeds the mean revenue per supplying supplier.
+
+    A line's revenue is its extended price less its discount; lines are summed
+    per supplier key before the supplier table joins in, and the mean is over
+    the suppliers found in the supplier table that have lines.
+    """
+    t = Tables(spark, root)
+    per_supplier = (t.lineitem.groupBy("l_suppkey")
+                    .agg(F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"))
+                    .join(t.supplier.select("s_suppkey", "s_name"), F.col("l_suppkey") == F.col("s_suppkey"))
+                    .select("s_suppkey", "s_name", "revenue"))
+    return above_global_mean_double(per_supplier, "revenue")
+
+
+SUPPLIERS_ABOVE_MEAN_REVENUE_SQL = """
+WITH r AS (SELECT s.s_suppkey, s.s_name, sum(l.l_extendedprice * (1 - l.l_discount)) AS revenue
+           FROM lineitem l JOIN supplier s ON s.s_suppkey = l.l_suppkey GROUP BY 1, 2)
+SELECT * FROM r WHERE revenue > (SELECT avg(revenue) FROM r)
+"""
