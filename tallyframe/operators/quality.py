@@ -47,14 +47,15 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
 def orphans(child: DataFrame, relation: str, fk: str, parent: DataFrame, key: str) -> DataFrame:
     """Rows (and distinct values) of ``child.fk`` that match no ``parent.key``.
 
-    Null foreign keys are never orphans. Orphans are counted per value first,
-    then summed, so no single task counts distinct values of a large table.
+    Null foreign keys are never orphans.
     """
-    keys = parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull())
-    missing = (child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull())
-               .join(keys, F.col("_fk") == F.col("_pk"), "left_anti"))
-    per_value = missing.groupBy("_fk").agg(F.count(F.lit(1)).alias("_rows"))
-    return per_value.agg(
+    keys = parent.select(F.col(key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    # Child rows are counted per key value first (combined map-side), so a
+    # value held by many rows enters the anti-join once.
+    per_value = (child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull())
+                 .groupBy("_fk").agg(F.count(F.lit(1)).alias("_rows")))
+    missing = per_value.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
+    return missing.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.lit(1)).cast("long").alias("orphan_keys"),
     ).select(F.lit(relation).alias("relation"), "orphan_rows", "orphan_keys")

@@ -108,11 +108,15 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     and a null left key never qualifies.
     """
     right_has_null = right.where(F.col(right_key).isNull()).exists()
-    anti = left.join(right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()),
-                     F.col(left_key) == F.col("_rk"), "left_anti")
+    values = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
+    anti = left.join(values, F.col(left_key) == F.col("_rk"), "left_anti")
     return anti.where(F.col(left_key).isNotNull() & ~right_has_null)
 
 
 def never_used(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """``NOT EXISTS``: rows of ``left`` whose key no row of ``right`` holds."""
-    return left.join(right.select(F.col(right_key).alias(left_key)), left_key, "left_anti")
+    """``NOT EXISTS``: rows of ``left`` whose key no row of ``right`` holds.
+
+    The right keys are de-duplicated first (combined map-side), so a key held
+    by many right rows enters the anti-join once.
+    """
+    return left.join(right.select(F.col(right_key).alias(left_key)).distinct(), left_key, "left_anti")

@@ -178,7 +178,7 @@ def orders_without_shipment(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     orders = (orders_once(t).select("order_id", clean_code("order_status").alias("order_status"))
               .where(F.col("order_status") != CANCELLED)
-              .join(t.shipments.select("order_id"), "order_id", "left_anti"))
+              .join(t.shipments.select("order_id").distinct(), "order_id", "left_anti"))
     reviewed = (t.reviews.dropDuplicates(["review_id"]).select("review_id", "order_line_id")
                 .join(lines_once(t).select("order_line_id", "order_id"), "order_line_id")
                 .groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews")))

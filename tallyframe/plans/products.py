@@ -11,6 +11,7 @@ from tallyframe.operators.ordering import global_positions
 from tallyframe.operators.subquery import (
     above_global_mean,
     exact_gt_mean,
+    never_used,
     top_k_with_ties,
     top_with_ties,
 )
@@ -172,8 +173,7 @@ FROM products p LEFT JOIN pr USING (product_id) GROUP BY 1
 def products_never_ordered(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue products that no order line names."""
     t = Tables(spark, root)
-    return (t.products.select("product_id", "product_name")
-            .join(t.order_lines.select("product_id"), "product_id", "left_anti"))
+    return never_used(t.products.select("product_id", "product_name"), "product_id", t.order_lines, "product_id")
 
 
 PRODUCTS_NEVER_ORDERED_SQL = """

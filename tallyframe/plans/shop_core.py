@@ -75,11 +75,12 @@ def reconciled_orders(t: Tables) -> DataFrame:
     discounts.
     """
     known = t.products.select("product_id", F.lit(True).alias("_known"))
-    # One shuffle by order id serves the de-duplication and the per-order sums
-    # (no order is large); copies of a line share its order id.
-    lines = (t.order_lines.repartition("order_id").dropDuplicates(["order_id", "order_line_id"])
-             .select("order_id", "product_id", "quantity", "unit_price", "item_discount",
-                     clean_code("item_status").alias("item_status")))
+    # Both steps combine map-side: many copies of one line collapse before the
+    # de-duplication shuffle, and a large order is pre-summed before the
+    # per-order shuffle, so no single task receives a hot key's rows.
+    lines = lines_once(t).select(
+        "order_id", "product_id", "quantity", "unit_price", "item_discount",
+        clean_code("item_status").alias("item_status"))
     flagged = lines.join(known, "product_id", "left")
     counted = F.coalesce(counts_toward_revenue(F.col("item_status")) & F.col("_known"), F.lit(False))
     sums = flagged.groupBy("order_id").agg(
