@@ -155,3 +155,48 @@ def test_payment_issues(spark, table_dir):
                  for r in orders.payment_reconciliation(spark, table_dir.folder).collect())
     assert got == [(2, "duplicate_payment", 60000, 60000), (3, "status_mismatch", 60000, 60000),
                    (99, "unknown_order", None, 1000)]
+
+
+def test_points_round_half_up_and_childless_headers_are_zero(spark):
+    from decimal import Decimal
+
+    from tallyframe.plans.retail import reconcile_sales
+    zero = Decimal("0.00")
+    sales = spark.createDataFrame(
+        [(1, "정상", zero, zero, zero, zero), (2, "취소", zero, zero, zero, zero), (3, "정상", zero, zero, zero, zero)],
+        "sale_id long, sale_status string, gross_amount decimal(14,2), discount_amount decimal(14,2), "
+        "net_amount decimal(14,2), point_earned decimal(12,2)")
+    items = spark.createDataFrame(
+        [(1, 1, 12350.00, 0.00), (2, 1, 5000.00, 100.00)],
+        "sale_id long, quantity int, unit_price double, line_discount double").selectExpr(
+        "sale_id", "quantity", "cast(unit_price as decimal(12,2)) unit_price",
+        "cast(line_discount as decimal(12,2)) line_discount")
+    got = {r.sale_id: (r.gross_amount, r.net_amount, r.point_earned) for r in reconcile_sales(sales, items).collect()}
+    # 1% of 12,350 is 123.50, which rounds half up to 124; cancelled sales and headers without lines earn 0.
+    assert got[1] == (Decimal("12350.00"), Decimal("12350.00"), Decimal("124.00"))
+    assert got[2] == (Decimal("5000.00"), Decimal("4900.00"), Decimal("0.00"))
+    assert got[3] == (zero, zero, zero)
+
+
+def test_two_customers_with_one_name_stay_two_rows(spark, table_dir):
+    # Made-up customers sharing a name.
+    _star(table_dir, "customer", [(1, "Kim", 1, 0.0, "A"), (2, "Kim", 1, 0.0, "A"), (3, "Lee", 1, 0.0, "A")])
+    orders_rows = [(10, 1, "O", 500.0, T0, "1"), (11, 2, "O", 400.0, T0, "1"), (12, 3, "O", 100.0, T0, "1"),
+                   (13, 3, "O", None, T0, "1")]
+    _star(table_dir, "orders", orders_rows)
+    got = sorted((r.c_custkey, r.c_name, r.max_price)
+                 for r in questions.customers_above_mean_bill(spark, table_dir.folder).collect())
+    assert got == [(1, "Kim", 500.0), (2, "Kim", 400.0)]
+
+
+def test_reviewed_order_without_shipment_has_null_delay(spark, table_dir):
+    _base_shop(table_dir, [_order(1), _order(2)], [_line(1, 1, 1, 1, 1000), _line(2, 2, 1, 1, 1000)])
+    ship = as_nullable(SHOP_SCHEMAS["shipments"])
+    table_dir("shipments", [(7, 1, "A", "서울", "배송중", T0, None, 2), (7, 1, "A", "서울", "배송완료", T0, T0, 3)], ship)
+    rev = as_nullable(SHOP_SCHEMAS["reviews"])
+    table_dir("reviews", [(1, 1, 1, 1, 2, 0, T0), (2, 2, 1, 1, 5, 0, T0), (3, 2, 1, 1, 9, 0, T0)], rev)
+    from tallyframe.plans.delivery import rating_by_delivery_delay
+    got = {r.delay_days: (r.reviews, r.mean_rating, r.low_share)
+           for r in rating_by_delivery_delay(spark, table_dir.folder).collect()}
+    # The delivered status row wins; the out-of-range rating is ignored.
+    assert got == {3: (1, 2.0, 1.0), None: (1, 5.0, 0.0)}
