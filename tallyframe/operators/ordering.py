@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyframe.session import work_dir
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
                      running: dict[str, str] | None = None, partitions: int | None = None,
@@ -31,6 +33,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     if checkpoint:
+        work_dir(spark)
         ranged = ranged.checkpoint(eager=True)
     in_range = Window.partitionBy("_range").orderBy(*order)
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
