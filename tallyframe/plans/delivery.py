@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyframe.functions.dates import month_of
 from tallyframe.functions.text import clean_code, lower_code
-from tallyframe.plans.orders import month_of
 from tallyframe.plans.shop_core import lines_once, orders_once
 from tallyframe.session import output_path
 from tallyframe.sinks import read_latest, write_version

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyframe.functions.dates import month_of, quarter_of
 from tallyframe.functions.text import accent_free_key, clean_code
 from tallyframe.operators.ordering import global_positions
 from tallyframe.operators.subquery import (
@@ -16,7 +17,6 @@ from tallyframe.operators.subquery import (
     top_with_ties,
 )
 from tallyframe.operators.tree import walk_to_root
-from tallyframe.plans.orders import month_of
 from tallyframe.plans.shop_core import (
     SQL_COUNTED_LINES,
     counted_lines,
@@ -315,7 +315,7 @@ def category_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = _lines_with_order_time(t, ("category_id",))
     per = (lines.join(category_roots(t), F.col("product_category_id") == F.col("category_id"))
-           .groupBy(F.trunc("ordered_at", "quarter").cast("date").alias("quarter"),
+           .groupBy(quarter_of("ordered_at").alias("quarter"),
                     F.col("root_id").alias("category_id"))
            .agg(F.sum("revenue").alias("revenue")))
     # One row per quarter and root: a small table, so the share window is cheap.
