@@ -269,3 +269,48 @@ SELECT coalesce(v.store_id, s.store_id) AS store_id, coalesce(v.month, s.month)
        CASE WHEN v.visits > 0 THEN coalesce(s.sales, 0)::DOUBLE / v.visits END AS sales_per_visit
 FROM v FULL JOIN s ON v.store_id = s.store_id AND v.month = s.month
 """
+
+
+def category_trend(sales: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue of normal sales per department category and half-year.
+
+    ``half`` is the first day of the half-year; ``share`` is the category's
+    part of the half's revenue; ``unit_change`` compares units with the same
+    category's previous half-year (null when it has no row there). Lines are
+    summed per category and half before the small windows and self-join run.
+    """
+    lines = (items.join(products.select("product_id", "dept_category"), "product_id")
+             .join(sales.where(F.col("sale_status") == NORMAL_SALE).select("sale_id", "sold_at"), "sale_id"))
+    half = F.make_date(F.year("sold_at"), F.when(F.month("sold_at") <= 6, F.lit(1)).otherwise(F.lit(7)), F.lit(1))
+    per = lines.groupBy(half.alias("half"), "dept_category").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") - F.col("line_discount"))
+        .cast("decimal(18,2)").alias("revenue"))
+    totals = per.groupBy("half").agg(F.sum("revenue").alias("_half_revenue"))
+    prev = per.select(F.add_months("half", 6).alias("half"), "dept_category", F.col("units").alias("prev_units"))
+    out = per.join(totals, "half").join(prev, ["half", "dept_category"], "left")
+    return out.select(
+        "half", "dept_category", "units", "revenue",
+        (F.col("revenue").cast("double") / F.col("_half_revenue").cast("double")).alias("share"),
+        "prev_units",
+        F.when(F.col("prev_units") > 0, F.col("units") / F.col("prev_units") - 1).alias("unit_change"))
+
+
+def chain_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Category trend of a chain dataset by half-year."""
+    return category_trend(_read(spark, folder, "sales"), _read(spark, folder, "sale_items"),
+                          _read(spark, folder, "products"))
+
+
+CHAIN_CATEGORY_TREND_SQL = """
+WITH l AS (SELECT p.dept_category, make_date(year(h.sold_at), CASE WHEN month(h.sold_at) <= 6 THEN 1 ELSE 7 END, 1) AS half,
+                  i.quantity, i.quantity * i.unit_price - i.line_discount AS revenue
+           FROM sale_items i JOIN products p USING (product_id) JOIN sales h USING (sale_id)
+           WHERE h.sale_status = '정상'),
+per AS (SELECT half, dept_category, sum(quantity)::BIGINT AS units, sum(revenue)::DECIMAL(18,2) AS revenue FROM l GROUP BY 1, 2)
+SELECT a.half, a.dept_category, a.units, a.revenue,
+       a.revenue::DOUBLE / sum(a.revenue) OVER (PARTITION BY a.half) AS share,
+       b.units AS prev_units,
+       CASE WHEN b.units > 0 THEN a.units::DOUBLE / b.units - 1 END AS unit_change
+FROM per a LEFT JOIN per b ON b.dept_category = a.dept_category AND b.half = a.half - INTERVAL 6 MONTH
+"""

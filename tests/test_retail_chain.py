@@ -27,7 +27,7 @@ def chain(spark):
 
 @pytest.mark.parametrize("name", ["reconcile_sale_totals", "stockout_lost_value", "promotion_effect",
                                   "chain_sales_rollup", "member_grade_concentration",
-                                  "visit_conversion_by_store"])
+                                  "visit_conversion_by_store", "chain_category_trend"])
 def test_chain_job_matches_reference_sql(spark, chain, name):
     folder, _, con = chain
     df = getattr(retail, name)(spark, folder)
@@ -88,3 +88,15 @@ def test_peaks_are_planted(chain):
     december = sales.where(F.date_format("sold_at", "yyyy-MM") == "2024-12").count()
     # About a fifth of all sales fall in December 2024 (one of 36 months).
     assert december > sales.count() * 0.15
+
+
+def test_food_rises_and_electronics_falls_late_2024(spark, chain):
+    import datetime as dt
+    folder, _, _ = chain
+    rows = {(r.half, r.dept_category): r for r in retail.chain_category_trend(spark, folder).collect()}
+    h2 = dt.date(2024, 7, 1)
+    h1 = dt.date(2024, 1, 1)
+    # Every category grows into the November and December peaks; food must grow more than electronics.
+    food = rows[(h2, "FOOD")].units / rows[(h1, "FOOD")].units
+    electronics = rows[(h2, "ELECTRONICS")].units / rows[(h1, "ELECTRONICS")].units
+    assert food > electronics
