@@ -90,13 +90,23 @@ def test_peaks_are_planted(chain):
     assert december > sales.count() * 0.15
 
 
-def test_food_rises_and_electronics_falls_late_2024(spark, chain):
+def test_category_trend_compares_halves(spark):
     import datetime as dt
-    folder, _, _ = chain
-    rows = {(r.half, r.dept_category): r for r in retail.chain_category_trend(spark, folder).collect()}
-    h2 = dt.date(2024, 7, 1)
-    h1 = dt.date(2024, 1, 1)
-    # Every category grows into the November and December peaks; food must grow more than electronics.
-    food = rows[(h2, "FOOD")].units / rows[(h1, "FOOD")].units
-    electronics = rows[(h2, "ELECTRONICS")].units / rows[(h1, "ELECTRONICS")].units
-    assert food > electronics
+    from decimal import Decimal
+    # Made-up sales: food sells 2 then 6 units, beauty 4 then 2; a cancelled sale is ignored.
+    sales = spark.createDataFrame(
+        [(1, "정상", dt.datetime(2024, 3, 1)), (2, "정상", dt.datetime(2024, 9, 1)), (3, "취소", dt.datetime(2024, 9, 2)),
+         (4, "정상", dt.datetime(2024, 2, 1)), (5, "정상", dt.datetime(2024, 8, 1))],
+        "sale_id long, sale_status string, sold_at timestamp_ntz")
+    products = spark.createDataFrame([(1, "FOOD"), (2, "BEAUTY")], "product_id long, dept_category string")
+    items = spark.createDataFrame(
+        [(1, 1, 2, 1000, 0), (2, 1, 6, 1000, 0), (3, 1, 9, 1000, 0), (4, 2, 4, 500, 0), (5, 2, 2, 500, 100)],
+        "sale_id long, product_id long, quantity int, unit_price int, line_discount int").selectExpr(
+        "sale_id", "product_id", "quantity", "cast(unit_price as decimal(12,2)) unit_price",
+        "cast(line_discount as decimal(12,2)) line_discount")
+    rows = {(r.half, r.dept_category): r for r in retail.category_trend(sales, items, products).collect()}
+    h1, h2 = dt.date(2024, 1, 1), dt.date(2024, 7, 1)
+    assert rows[(h2, "FOOD")].units == 6 and rows[(h2, "FOOD")].unit_change == 2.0
+    assert rows[(h2, "BEAUTY")].unit_change == -0.5 and rows[(h1, "BEAUTY")].prev_units is None
+    assert rows[(h2, "BEAUTY")].revenue == Decimal("900.00")
+    assert abs(rows[(h1, "FOOD")].share - 0.5) < 1e-12
