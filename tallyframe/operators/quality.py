@@ -20,14 +20,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values held by two or more rows, with how many distinct rows they hold.
 
-    Rows are first counted per distinct full row (nulls equal to nulls), then
-    per key, so copies of a hot key collapse before any shuffle.
+    Rows are counted per key first, shuffling only the key (combined
+    map-side). Only rows whose key repeats, usually a small share, are then
+    joined back and reduced to distinct full rows (nulls equal to nulls), so
+    the full-row shuffle covers the repeats alone; a key held by a large
+    share of the rows still collapses in every task before it moves.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum("_copies").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"))
-    return per_key.where(F.col("row_count") > 1).select(
+    keyed = df.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    repeated = keyed.join(counts.select(key), key, "left_semi")
+    distinct = (repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
+    return counts.join(distinct, key).select(
         F.lit(table).alias("table_name"),
         F.col(key).cast("long").alias("key_value"),
         F.col("row_count").cast("long"),
