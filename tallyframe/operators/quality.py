@@ -38,6 +38,22 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
         F.col("distinct_rows").cast("long"))
 
 
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """``df.distinct()`` computed so that only rows with a repeated or null key are shuffled whole.
+
+    Rows whose key occurs once cannot equal any other row, so they pass as
+    they are; the repeated keys (counted with a key-only shuffle) are usually
+    few, and adaptive execution broadcasts that set when its measured size
+    allows, so neither side of the split moves the full rows of the table.
+    """
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .where((F.col("_n") > 1) & F.col(key).isNotNull()).select(key))
+    keyed = df.where(F.col(key).isNotNull())
+    once = keyed.join(repeated, key, "left_anti")
+    many = keyed.join(repeated, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    return once.unionByName(many.distinct()).select(*df.columns)
+
+
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: how many stored rows hold null in it (one scan)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

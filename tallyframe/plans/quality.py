@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import clean_code, email_key, lower_code, trim_ws, upper_code
-from tallyframe.operators.quality import duplicate_keys, null_counts, orphans, rule_counts, union_all
+from tallyframe.operators.quality import (
+    distinct_rows,
+    duplicate_keys,
+    null_counts,
+    orphans,
+    rule_counts,
+    union_all,
+)
 from tallyframe.plans.shop_core import customers_once, lines_once, orders_once
 from tallyframe.session import output_path
 from tallyframe.sinks import write_table
@@ -453,7 +460,7 @@ def ingest_shop_tables(spark: SparkSession, root: str, out: str | None = None) -
     for name in SHOP_TABLES:
         df = read_table(spark, root, name)
         path = table_path(base, name).removesuffix(".parquet")
-        written = write_table(df.distinct(), path)
+        written = write_table(distinct_rows(df, df.columns[0]), path)
         written_rows = written.select(F.count(F.lit(1))).scalar()
         counts.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
             F.lit(name).alias("table_name"), "rows_read", written_rows.alias("rows_written")))

@@ -55,3 +55,13 @@ def test_text_keys(spark):
     rows = df.select(clean_code("code").alias("c"), accent_free_key("brand").alias("b"),
                      email_key("email").alias("e")).collect()
     assert {r.c for r in rows} == {"취소"} and {r.b for r in rows} == {"cafe x"} and {r.e for r in rows} == {"a@mail.test"}
+
+
+def test_distinct_rows_equals_distinct(spark):
+    from tallyframe.operators.quality import distinct_rows
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "c"), (None, "x"), (None, "x"), (None, None), (4, None),
+            (4, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    got = distinct_rows(df, "k")
+    assert got.exceptAll(df.distinct()).count() == 0 and df.distinct().exceptAll(got).count() == 0
+    assert got.count() == df.distinct().count()
