@@ -31,6 +31,10 @@ SESSION_FUNNEL_SCHEMA = T.StructType([
     T.StructField("orders", T.LongType()),
 ])
 
+# Part of the checkpoint and table location: bump it whenever a stream's
+# stateful plan changes, so a restart never reads state of another layout.
+STATE_LAYOUT = "v1"
+
 ORDER_TOTALS_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("counted_lines", T.LongType()),
@@ -72,7 +76,7 @@ def read_session_funnel(spark: SparkSession, out: str) -> DataFrame:
 
 def session_funnel_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the sessions table through the funnel counts and return the current table."""
-    base = output_path(spark, "shop_stream", "session_funnel", root)
+    base = output_path(spark, f"shop_stream_{STATE_LAYOUT}", "session_funnel", root)
     query = run_session_funnel_stream(spark, os.path.join(root, "sessions.parquet"),
                                       base + "/table", base + "/checkpoint")
     query.awaitTermination()
@@ -110,7 +114,7 @@ def read_order_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def order_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order lines table into per-order totals and return the current table."""
-    base = output_path(spark, "shop_stream", "order_totals", root)
+    base = output_path(spark, f"shop_stream_{STATE_LAYOUT}", "order_totals", root)
     query = run_order_totals_stream(spark, os.path.join(root, "order_lines.parquet"),
                                     read_table(spark, root, "products"),
                                     base + "/table", base + "/checkpoint")
