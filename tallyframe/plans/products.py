@@ -123,7 +123,7 @@ def seller_pareto(spark: SparkSession, root: str) -> DataFrame:
     before = (F.col("_cum") - F.col("revenue")).cast("decimal(38,0)")
     return ranked.select(
         "seller_id", "revenue", F.col("rank").cast("int"),
-        (F.col("_cum") / total).cast("double").alias("cumulative_share"),
+        F.try_divide(F.col("_cum"), total).cast("double").alias("cumulative_share"),
         (before * 10 < total.cast("decimal(38,0)") * 8).alias("in_head"))
 
 
@@ -319,7 +319,7 @@ def category_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
                     F.col("root_id").alias("category_id"))
            .agg(F.sum("revenue").alias("revenue")))
     # One row per quarter and root: a small table, so the share window is cheap.
-    share = per.withColumn("share", F.col("revenue") / F.sum("revenue").over(Window.partitionBy("quarter")))
+    share = per.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("quarter"))))
     prev = per.select(F.add_months("quarter", 3).alias("quarter"), "category_id",
                       F.col("revenue").alias("prev_revenue"))
     out = share.join(prev, ["quarter", "category_id"], "left")

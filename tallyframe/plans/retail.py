@@ -215,7 +215,7 @@ def grade_concentration(sales: DataFrame, members: DataFrame) -> DataFrame:
         F.coalesce(F.col("buyers"), F.lit(0)).cast("long").alias("buyers"),
         F.coalesce(F.col("sales"), F.lit(0)).cast("long").alias("sales"),
         F.coalesce(F.col("net_amount"), F.lit(0)).cast("decimal(18,2)").alias("net_amount"),
-        (F.coalesce(F.col("net_amount"), F.lit(0)).cast("double") / all_net.cast("double")).alias("share_of_net"))
+        F.try_divide(F.coalesce(F.col("net_amount"), F.lit(0)).cast("double"), all_net.cast("double")).alias("share_of_net"))
 
 
 def member_grade_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +291,7 @@ def category_trend(sales: DataFrame, items: DataFrame, products: DataFrame) -> D
     out = per.join(totals, "half").join(prev, ["half", "dept_category"], "left")
     return out.select(
         "half", "dept_category", "units", "revenue",
-        (F.col("revenue").cast("double") / F.col("_half_revenue").cast("double")).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("_half_revenue").cast("double")).alias("share"),
         "prev_units",
         F.when(F.col("prev_units") > 0, F.col("units") / F.col("prev_units") - 1).alias("unit_change"))
 

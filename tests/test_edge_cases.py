@@ -200,3 +200,13 @@ def test_reviewed_order_without_shipment_has_null_delay(spark, table_dir):
            for r in rating_by_delivery_delay(spark, table_dir.folder).collect()}
     # The delivered status row wins; the out-of-range rating is ignored.
     assert got == {3: (1, 2.0, 1.0), None: (1, 5.0, 0.0)}
+
+
+def test_zero_revenue_shares_are_null_not_errors(spark, table_dir):
+    # Made-up lines whose discounts cancel their value exactly.
+    _base_shop(table_dir, [_order(1, 1, 0), _order(2, 2, 0)],
+               [_line(1, 1, 1, 1, 1000, 1000), _line(2, 2, 2, 2, 500, 1000)])
+    pareto = products.seller_pareto(spark, table_dir.folder).collect()
+    assert [r.cumulative_share for r in pareto] == [None]
+    summary = orders.customer_pareto(spark, table_dir.folder).collect()[0]
+    assert summary.total_value == 0 and summary.top_decile_share is None
