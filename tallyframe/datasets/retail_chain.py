@@ -22,10 +22,12 @@ from tallyframe.functions.draws import (
     below,
     day_in,
     draw_mod,
+    hot_key,
     label,
     pad_width,
     pick,
     scaled,
+    seasonal_day,
     uniform,
     weighted,
 )
@@ -224,16 +226,11 @@ class RetailChainBuilder:
         return self._save("members", df)
 
     def _seasonal_day(self, salt: str, peaks: list[tuple[int, str, int]]) -> F.Column:
-        """A date from peak ranges (cumulative share, start, days), else any day of 2023-2025."""
-        d = draw_mod(f"{salt}.season", "n", 100)
-        out = day_in(f"{salt}.day", "n", "2023-01-01", 1095)
-        for i, (limit, start, days) in reversed(list(enumerate(peaks))):
-            out = F.when(d < limit, day_in(f"{salt}.peak{i}", "n", start, days)).otherwise(out)
-        return out
+        """A date from peak ranges, else any day of 2023-2025."""
+        return seasonal_day(salt, "n", peaks, "2023-01-01", 1095)
 
     def visits(self) -> DataFrame:
-        store = F.when(below("visit.hot", "n", 60), uniform("visit.hot_store", "n", 1, self.hot_stores)
-                       ).otherwise(uniform("visit.store", "n", 1, self.n["stores"]))
+        store = hot_key("visit.store", "n", 60, self.hot_stores, self.n["stores"])
         day = self._seasonal_day("visit", [(18, "2024-12-01", 31), (28, "2024-02-01", 14)])
         df = _ids(self.spark, self.n["visits"]).select(
             F.col("n").alias("visit_id"),
