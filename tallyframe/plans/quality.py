@@ -452,14 +452,15 @@ SELECT * FROM c WHERE regexp_full_match(email, '[^@]+@[^@]+') AND gender IN ('M'
 def ingest_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the twelve shop tables with their declared types; write each once without repeated rows.
 
-    Every table is replaced in the ``shop_raw`` namespace, so reruns and
-    restarts leave the same tables. Returns rows read and written per table.
+    Every table is replaced as ``<table>.parquet`` in the ``shop_raw``
+    namespace (readable by every job), so reruns and restarts leave the same
+    tables. Returns rows read and written per table.
     """
     base = out or output_path(spark, "shop_raw", "", root)
     counts = []
     for name in SHOP_TABLES:
         df = read_table(spark, root, name)
-        path = table_path(base, name).removesuffix(".parquet")
+        path = table_path(base, name)
         written = write_table(distinct_rows(df, df.columns[0]), path)
         written_rows = written.select(F.count(F.lit(1))).scalar()
         counts.append(df.agg(F.count(F.lit(1)).alias("rows_read")).select(
