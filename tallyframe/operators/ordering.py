@@ -19,6 +19,11 @@ from pyspark.sql.window import Window
 from tallyframe.session import work_dir
 
 
+def _shuffle_partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position",
                      running: dict[str, str] | None = None, partitions: int | None = None,
                      checkpoint: bool = True) -> DataFrame:
@@ -30,7 +35,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     """
     running = running or {}
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     if checkpoint:
         work_dir(spark)
