@@ -127,11 +127,16 @@ FROM p JOIN contents c USING (content_id), o WHERE p.s::HUGEINT * o.n > o.s::HUG
 """
 
 
-def users_above_mean_watch_time(t: Tables) -> DataFrame:
-    """Users whose total watch minutes exceed the mean total per watching user."""
+def users_above_mean_watch_time(t: Tables, per_viewing: bool = False) -> DataFrame:
+    """Users whose total watch minutes exceed the mean total per watching user.
+
+    With ``per_viewing`` the total is compared with the mean minutes of a
+    single viewing instead.
+    """
     totals = t["watch_history"].groupBy("user_id").agg(
         F.sum(F.col("watch_minutes").cast("long")).alias("total_minutes"))
-    total, count = _mean_parts(totals, "total_minutes")
+    total, count = _mean_parts(t["watch_history"] if per_viewing else totals,
+                               "watch_minutes" if per_viewing else "total_minutes")
     return (totals.where(exact_gt_mean(F.col("total_minutes"), total, count))
             .join(t["users"].select("user_id", "user_name"), "user_id")
             .select("user_id", "user_name", "total_minutes"))

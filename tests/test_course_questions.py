@@ -111,3 +111,12 @@ def test_ties_and_two_genres(course):
     # so Action (5, 4 and 2) stays below it while Drama (4.5) and Comedy (4) are above.
     got = {r.genre_id: r.mean_score for r in cq.genres_above_mean_score(video).collect()}
     assert got == {1: 4.5, 3: 4.0}
+
+
+def test_watch_time_against_mean_per_viewing(course):
+    video, _ = course["video"]
+    # Viewings of 100, 50, 30, 10 and 20 minutes: mean 42; user totals 130, 50 and 30.
+    got = sorted(r.user_id for r in cq.users_above_mean_watch_time(video, per_viewing=True).collect())
+    assert got == [1, 2]
+    # The mean per watching user is 70, so only user 1 is above it.
+    assert [r.user_id for r in cq.users_above_mean_watch_time(video).collect()] == [1]
