@@ -31,16 +31,16 @@ from tallyframe.sources.tables import Tables
 
 
 def category_roots(t: Tables) -> DataFrame:
-    """``category_id`` -> ``root_id``, its depth-1 ancestor, for every category.
+    """``category_id`` -> ``root_id``, its depth-1 ancestor, for categories that have one.
 
-    The walk follows parents to a category without one; ``root_id`` is null
-    when that category is not a depth-1 category (a broken link higher up) or
-    the walk fails.
+    The walk follows parents to a category without one. Categories whose walk
+    ends below depth one (a broken link higher up) or fails have no row, so
+    inner joins leave their lines out of per-root results and left joins give
+    a null root.
     """
     walked = walk_to_root(t.categories, "category_id", "parent_id", "name").select("category_id", "root_id")
     depths = t.categories.select(F.col("category_id").alias("root_id"), F.col("depth").alias("_root_depth"))
-    return walked.join(depths, "root_id", "left").select(
-        "category_id", F.when(F.col("_root_depth") == 1, F.col("root_id")).alias("root_id"))
+    return walked.join(depths, "root_id").where(F.col("_root_depth") == 1).select("category_id", "root_id")
 
 
 def category_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -242,13 +242,14 @@ roots AS (
               WHEN m.parent_id IS NULL THEN CASE WHEN m.depth = 1 THEN m.category_id END
               WHEN g.parent_id IS NULL THEN CASE WHEN g.depth = 1 THEN g.category_id END END AS root_id
   FROM categories c LEFT JOIN categories m ON m.category_id = c.parent_id
-  LEFT JOIN categories g ON g.category_id = m.parent_id)
+  LEFT JOIN categories g ON g.category_id = m.parent_id),
+rooted AS (SELECT * FROM roots WHERE root_id IS NOT NULL)
 """
 
 TOP_RATED_CATEGORY_SQL = f"""
 WITH {_SQL_RATED}, {_SQL_ROOTS},
 pr AS (SELECT r.root_id AS category_id, avg(v.rating) AS mean_rating, count(*) AS review_count
-       FROM rated v JOIN products p USING (product_id) JOIN roots r ON r.category_id = p.category_id
+       FROM rated v JOIN products p USING (product_id) JOIN rooted r ON r.category_id = p.category_id
        GROUP BY 1)
 SELECT pr.category_id, c.name, pr.mean_rating, pr.review_count
 FROM pr JOIN categories c USING (category_id) WHERE pr.mean_rating = (SELECT max(mean_rating) FROM pr)
@@ -272,7 +273,7 @@ WITH {_SQL_RATED}, {_SQL_ROOTS},
 rp AS (SELECT v.*, p.category_id FROM rated v JOIN products p USING (product_id)),
 o AS (SELECT sum(rating) AS s, count(*) AS n FROM rp),
 pr AS (SELECT r.root_id AS category_id, sum(rating) AS s, count(*) AS n
-       FROM rp JOIN roots r USING (category_id) GROUP BY 1)
+       FROM rp JOIN rooted r USING (category_id) GROUP BY 1)
 SELECT pr.category_id, pr.s::DOUBLE / pr.n AS mean_rating, o.s::DOUBLE / o.n AS overall_mean
 FROM pr, o WHERE pr.s::HUGEINT * o.n > o.s::HUGEINT * pr.n
 """
@@ -331,7 +332,7 @@ def category_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 CATEGORY_MIX_BY_QUARTER_SQL = f"""
 WITH {SQL_COUNTED_LINES}, {_SQL_LINE_MONTHS}, {_SQL_ROOTS},
 per AS (SELECT lm.quarter, r.root_id AS category_id, sum(lm.revenue)::BIGINT AS revenue
-        FROM lm JOIN products p USING (product_id) JOIN roots r ON r.category_id = p.category_id
+        FROM lm JOIN products p USING (product_id) JOIN rooted r ON r.category_id = p.category_id
         GROUP BY 1, 2)
 SELECT a.quarter, a.category_id, a.revenue, a.revenue::DOUBLE / sum(a.revenue) OVER (PARTITION BY a.quarter) AS share,
        b.revenue AS prev_revenue,
@@ -414,7 +415,7 @@ def return_rate_by_root_category_reason(spark: SparkSession, root: str) -> DataF
 RETURN_RATE_BY_ROOT_CATEGORY_REASON_SQL = f"""
 WITH {_SQL_ROOTS},
 l AS (SELECT DISTINCT l.order_line_id, r.root_id FROM order_lines l JOIN products p USING (product_id)
-      JOIN roots r ON r.category_id = p.category_id),
+      JOIN rooted r ON r.category_id = p.category_id),
 q AS (SELECT DISTINCT return_id, order_line_id, nfc_normalize(trim(reason)) AS reason FROM return_requests),
 ql AS (SELECT q.*, l.root_id FROM q JOIN l USING (order_line_id)),
 pr AS (SELECT l.root_id, count(*) AS category_lines,
@@ -451,7 +452,7 @@ SELECT l.order_line_id, l.order_id, l.product_id, coalesce(l.seller_id, p.seller
        l.unit_price, l.item_discount, nfc_normalize(trim(l.item_status)) AS item_status, o.customer_id,
        o.ordered_at, nfc_normalize(trim(o.order_status)) AS order_status, p.brand, p.category_id, r.root_id
 FROM l LEFT JOIN o USING (order_id) LEFT JOIN products p USING (product_id)
-LEFT JOIN roots r ON r.category_id = p.category_id
+LEFT JOIN rooted r ON r.category_id = p.category_id
 """
 
 
@@ -488,3 +489,29 @@ DENSE_RETURN_IDS_SQL = """
 SELECT return_id, order_line_id, row_number() OVER (ORDER BY order_line_id, return_id) AS seq
 FROM (SELECT DISTINCT return_id, order_line_id FROM return_requests)
 """
+
+
+def review_photo_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per root category, reviews with and without photos: count, mean rating, low-rating share.
+
+    Reviews are distinct, rated 1 to 5 and of catalogue products; a review
+    counts as having a photo when ``has_photo`` is 1.
+    """
+    t = Tables(spark, root)
+    reviews = (rated_reviews(t).join(t.products.select("product_id", "category_id"), "product_id")
+               .join(category_roots(t), "category_id"))
+    return reviews.groupBy(F.col("root_id").alias("category_id"),
+                           (F.col("has_photo") == 1).alias("with_photo")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if(F.col("rating") <= 3) / F.count(F.lit(1))).alias("low_share"))
+
+
+REVIEW_PHOTO_EFFECT_SQL = f"""
+WITH {_SQL_RATED}, {_SQL_ROOTS}
+SELECT r.root_id AS category_id, v.has_photo = 1 AS with_photo, count(*) AS reviews, avg(v.rating) AS mean_rating,
+       (count(*) FILTER (WHERE v.rating <= 3))::DOUBLE / count(*) AS low_share
+FROM rated v JOIN products p USING (product_id) JOIN rooted r ON r.category_id = p.category_id
+WHERE r.root_id IS NOT NULL
+GROUP BY 1, 2
+"""

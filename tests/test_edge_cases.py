@@ -210,3 +210,20 @@ def test_zero_revenue_shares_are_null_not_errors(spark, table_dir):
     assert [r.cumulative_share for r in pareto] == [None]
     summary = orders.customer_pareto(spark, table_dir.folder).collect()[0]
     assert summary.total_value == 0 and summary.top_decile_share is None
+
+
+def test_lines_under_a_broken_category_have_no_root(spark, table_dir):
+    # Made-up tree: category 62 is a leaf that lost its parent link.
+    _shop(table_dir, "categories", [(1, None, 1, "Root", 1), (11, 1, 2, "Mid", 1), (61, 11, 3, "Leaf", 1),
+                                    (62, None, 3, "Orphan leaf", 2)])
+    _base_shop(table_dir, [_order(1)], [_line(1, 1, 1, 1, 1000), _line(2, 1, 2, 1, 9000)],
+               [_product(1, category=61), _product(2, category=62)])
+    rev = as_nullable(SHOP_SCHEMAS["reviews"])
+    table_dir("reviews", [(1, 1, 1, 1, 3, 0, T0), (2, 2, 1, 2, 5, 1, T0)], rev)
+    mix = products.category_mix_by_quarter(spark, table_dir.folder).collect()
+    assert [(r.category_id, r.revenue, r.share) for r in mix] == [(1, 1000, 1.0)]
+    roots = products.root_categories_above_mean_rating(spark, table_dir.folder).collect()
+    assert all(r.category_id is not None for r in roots)
+    enriched = {r.order_line_id: r.root_id for r in
+                products.enrich_order_lines(spark, table_dir.folder, table_dir.folder + "/wide").collect()}
+    assert enriched == {1: 1, 2: None}
