@@ -47,17 +47,18 @@ HAVING max(o.total_amount)::HUGEINT * (SELECT count(total_amount) FROM orders) >
 
 def stores_above_mean_revenue(t: Tables) -> DataFrame:
     """Stores whose order revenue exceeds the mean of the store totals."""
-    per_store = t["orders"].groupBy("store_id").agg(F.sum(F.col("total_amount").cast("long")).alias("revenue"))
+    per_store = (t["orders"].groupBy("store_id").agg(F.sum(F.col("total_amount").cast("long")).alias("revenue"))
+                 .join(t["stores"].select("store_id", "store_name"), "store_id")
+                 .select("store_id", "store_name", "revenue"))
     total, count = _mean_parts(per_store, "revenue")
-    return (per_store.where(exact_gt_mean(F.col("revenue"), total, count))
-            .join(t["stores"].select("store_id", "store_name"), "store_id")
-            .select("store_id", "store_name", "revenue"))
+    return per_store.where(exact_gt_mean(F.col("revenue"), total, count))
 
 
 STORES_ABOVE_MEAN_REVENUE_SQL = """
-WITH s AS (SELECT store_id, sum(total_amount) AS revenue FROM orders GROUP BY 1)
-SELECT s.store_id, st.store_name, s.revenue::BIGINT AS revenue FROM s JOIN stores st USING (store_id)
-WHERE s.revenue::HUGEINT * (SELECT count(*) FROM s) > (SELECT sum(revenue) FROM s)
+WITH s AS (SELECT st.store_id, st.store_name, sum(o.total_amount) AS revenue
+           FROM orders o JOIN stores st USING (store_id) GROUP BY 1, 2)
+SELECT store_id, store_name, revenue::BIGINT AS revenue FROM s
+WHERE revenue::HUGEINT * (SELECT count(*) FROM s) > (SELECT sum(revenue) FROM s)
 """
 
 
@@ -238,17 +239,18 @@ def departments_above_mean_appointments(t: Tables, completed_only: bool = False)
         appts = appts.where(F.col("status") == "완료")
     per_dept = (appts.groupBy("doctor_id").agg(F.count(F.lit(1)).alias("_n"))
                 .join(t["doctors"].select("doctor_id", "dept_id"), "doctor_id")
-                .groupBy("dept_id").agg(F.sum("_n").cast("long").alias("appointments")))
+                .groupBy("dept_id").agg(F.sum("_n").cast("long").alias("appointments"))
+                .join(t["departments"].select("dept_id", "dept_name"), "dept_id")
+                .select("dept_id", "dept_name", "appointments"))
     total, count = _mean_parts(per_dept, "appointments")
-    return (per_dept.where(exact_gt_mean(F.col("appointments"), total, count))
-            .join(t["departments"].select("dept_id", "dept_name"), "dept_id")
-            .select("dept_id", "dept_name", "appointments"))
+    return per_dept.where(exact_gt_mean(F.col("appointments"), total, count))
 
 
 DEPARTMENTS_ABOVE_MEAN_APPOINTMENTS_SQL = """
-WITH d AS (SELECT dc.dept_id, count(*) AS appointments FROM appointments a JOIN doctors dc USING (doctor_id) GROUP BY 1)
-SELECT d.dept_id, k.dept_name, d.appointments FROM d JOIN departments k USING (dept_id)
-WHERE d.appointments::HUGEINT * (SELECT count(*) FROM d) > (SELECT sum(appointments) FROM d)
+WITH d AS (SELECT k.dept_id, k.dept_name, count(*) AS appointments
+           FROM appointments a JOIN doctors dc USING (doctor_id) JOIN departments k ON k.dept_id = dc.dept_id GROUP BY 1, 2)
+SELECT dept_id, dept_name, appointments FROM d
+WHERE appointments::HUGEINT * (SELECT count(*) FROM d) > (SELECT sum(appointments) FROM d)
 """
 
 

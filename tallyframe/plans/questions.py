@@ -49,22 +49,26 @@ def _orders_per_nation(t: Tables) -> DataFrame:
 
 
 def nations_above_mean_order_count(spark: SparkSession, root: str) -> DataFrame:
-    """Nations whose order count, through their customers, exceeds the mean per nation."""
+    """Nations whose order count, through their customers, exceeds the mean per nation.
+
+    Orders of customers without a (known) nation belong to no nation: they
+    neither appear nor count in the mean.
+    """
     t = Tables(spark, root)
-    per_nation = _orders_per_nation(t)
+    per_nation = (_orders_per_nation(t)
+                  .join(t.nation.select("n_nationkey", "n_name"), F.col("c_nationkey") == F.col("n_nationkey"))
+                  .select("n_nationkey", "n_name", F.col("order_count").cast("long")))
     total = per_nation.select(F.sum("order_count")).scalar()
     count = per_nation.select(F.count(F.lit(1))).scalar()
-    above = per_nation.where(exact_gt_mean(F.col("order_count"), total, count))
-    return (above.join(t.nation.select("n_nationkey", "n_name"),
-                       F.col("c_nationkey") == F.col("n_nationkey"))
-            .select("n_nationkey", "n_name", F.col("order_count").cast("long")))
+    return per_nation.where(exact_gt_mean(F.col("order_count"), total, count))
 
 
 NATIONS_ABOVE_MEAN_ORDER_COUNT_SQL = """
-WITH pn AS (SELECT c.c_nationkey, count(*) AS order_count FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
-            GROUP BY 1)
-SELECT n.n_nationkey, n.n_name, pn.order_count FROM pn JOIN nation n ON n.n_nationkey = pn.c_nationkey
-WHERE pn.order_count::HUGEINT * (SELECT count(*) FROM pn) > (SELECT sum(order_count) FROM pn)
+WITH pn AS (SELECT n.n_nationkey, n.n_name, count(*) AS order_count
+            FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey JOIN nation n ON n.n_nationkey = c.c_nationkey
+            GROUP BY 1, 2)
+SELECT n_nationkey, n_name, order_count FROM pn
+WHERE order_count::HUGEINT * (SELECT count(*) FROM pn) > (SELECT sum(order_count) FROM pn)
 """
 
 
