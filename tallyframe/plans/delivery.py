@@ -22,6 +22,10 @@ from tallyframe.sources.schemas import (
 )
 from tallyframe.sources.tables import Tables
 
+# Part of the current-shipments location: bump it when the reduction changes,
+# so a merge never folds the feed into a table built by other rules.
+CURRENT_LAYOUT = "v1"
+
 SHIPMENT_COLUMNS = ["shipment_id", "order_id", "carrier", "region", "status", "shipped_at",
                     "delivered_at", "delay_days"]
 
@@ -63,7 +67,7 @@ def merge_shipment_updates(spark: SparkSession, root: str, out: str | None = Non
     stop part way leaves the previous version current and a rerun gives the
     same table.
     """
-    path = out or output_path(spark, "shop", "shipments_current", root)
+    path = out or output_path(spark, "shop", f"shipments_current_{CURRENT_LAYOUT}", root)
     version, current = read_latest(spark, path)
     feed = Tables(spark, root).shipments
     merged = current_shipments(feed if current is None else current.unionByName(feed))
