@@ -26,7 +26,7 @@ from tallyframe.plans.shop_core import (
 )
 from tallyframe.session import output_path
 from tallyframe.sinks import write_table
-from tallyframe.sources.schemas import CANCELLED, NORMAL, RETURNED
+from tallyframe.sources.schemas import CANCELLED, NORMAL, RETURN_REJECTED, RETURNED
 from tallyframe.sources.tables import Tables
 
 
@@ -515,3 +515,41 @@ FROM rated v JOIN products p USING (product_id) JOIN rooted r ON r.category_id =
 WHERE r.root_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def refund_delay_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Per return reason and root category: requests, mean days from order to request, rejected share.
+
+    Requests once per return id whose line and order are known and whose
+    product has a depth-1 root; the reason (trimmed, NFC) keeps null as its
+    own value. Days are fractional, from the order time to the request time.
+    """
+    t = Tables(spark, root)
+    requests = t.return_requests.dropDuplicates(["return_id"]).select(
+        "order_line_id", "requested_at", clean_code("reason").alias("reason"),
+        clean_code("status").alias("status"))
+    lines = (lines_once(t).select("order_line_id", "order_id", "product_id")
+             .join(t.products.select("product_id", "category_id"), "product_id")
+             .join(category_roots(t), "category_id")
+             .join(orders_once(t).select("order_id", "ordered_at"), "order_id"))
+    days = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("requested_at")) / F.lit(86400e6)
+    return (requests.join(lines, "order_line_id")
+            .groupBy("reason", F.col("root_id").alias("category_id")).agg(
+                F.count(F.lit(1)).alias("requests"),
+                F.avg(days).alias("mean_days_to_request"),
+                (F.count_if(F.col("status") == RETURN_REJECTED) / F.count(F.lit(1))).alias("rejected_share")))
+
+
+REFUND_DELAY_BY_REASON_SQL = f"""
+WITH {_SQL_ROOTS},
+q AS (SELECT DISTINCT return_id, order_line_id, requested_at, nfc_normalize(trim(reason)) AS reason,
+             nfc_normalize(trim(status)) AS status FROM return_requests),
+l AS (SELECT DISTINCT order_line_id, order_id, product_id FROM order_lines),
+o AS (SELECT DISTINCT order_id, ordered_at FROM shop_orders)
+SELECT q.reason, r.root_id AS category_id, count(*) AS requests,
+       avg((epoch_us(q.requested_at) - epoch_us(o.ordered_at)) / 86400e6) AS mean_days_to_request,
+       (count(*) FILTER (WHERE q.status = '반려'))::DOUBLE / count(*) AS rejected_share
+FROM q JOIN l USING (order_line_id) JOIN products p USING (product_id)
+JOIN rooted r ON r.category_id = p.category_id JOIN o USING (order_id)
+GROUP BY 1, 2
+"""

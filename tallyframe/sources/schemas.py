@@ -117,6 +117,7 @@ DELIVERED = "배송완료"
 CART_OPEN = "장바구니"
 CART_ABANDONED = "이탈"
 CART_CONVERTED = "전환"
+RETURN_REJECTED = "반려"  # return request rejected
 
 # Orders whose items minus discounts reach this many won ship for free.
 FREE_SHIPPING_THRESHOLD = 50000
