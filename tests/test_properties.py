@@ -75,3 +75,27 @@ def test_not_in_follows_sql(spark, left, right):
     got = sorted(r.k for r in not_in(ldf, "k", rdf, "k").collect())
     expected = [] if None in right else sorted(v for v in left if v not in right)
     assert got == expected
+
+
+def test_hash_sample_keeps_copies_together_under_any_partitioning(spark, data_root):
+    import os
+    import zlib
+
+    from tallyframe.plans.products import hash_sample_order_lines
+    folder = os.path.join(data_root, "odd")
+    a = hash_sample_order_lines(spark, folder).repartition(7)
+    b = hash_sample_order_lines(spark, folder).repartition(3, "order_id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    kept = {r.order_line_id for r in a.select("order_line_id").distinct().collect()}
+    every = {r.order_line_id for r in spark.read.parquet(os.path.join(folder, "order_lines.parquet"))
+             .select("order_line_id").distinct().collect()}
+    assert kept == {k for k in every if zlib.crc32(f"sample:{k}".encode()) % 100 < 10}
+
+
+def test_brand_keys_ignore_case_accents_and_spaces(spark):
+    from tallyframe.functions.text import accent_free_key
+    # Made-up spellings of one brand.
+    spellings = ["Éclat Maison", "ECLAT MAISON", " eclat maison ", "Eclat́ Maison", "éclat maison"]
+    df = spark.createDataFrame([(s,) for s in spellings], "brand string")
+    keys = {r.k for r in df.select(accent_free_key("brand").alias("k")).collect()}
+    assert keys == {"eclat maison"}
