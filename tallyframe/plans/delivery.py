@@ -268,3 +268,39 @@ SELECT month, carts, abandoned, converted,
        abandoned_value
 FROM a
 """
+
+
+def carrier_on_time_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and month shipped, the share of delivered shipments within the carrier's median delay.
+
+    Shipments are reduced to their current state; only delivered ones count.
+    A carrier's median is exact (the smallest delay reaching half of its
+    delivered shipments, from per-value counts), taken over all months.
+    """
+    ships = delivered_shipments(Tables(spark, root)).select(
+        "carrier", "delay_days", month_of("shipped_at").alias("month"))
+    per_value = ships.groupBy("carrier", "delay_days").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("carrier").orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0)
+    medians = (per_value.select("carrier", "delay_days", F.sum("_n").over(upto).alias("_cum"),
+                                F.sum("_n").over(Window.partitionBy("carrier")).alias("_total"))
+               .groupBy("carrier").agg(
+                   F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("delay_days"))).alias("carrier_median")))
+    return (ships.join(medians, "carrier").groupBy("carrier", "month", "carrier_median").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("delay_days") <= F.col("carrier_median")).alias("on_time"))
+        .select("carrier", "month", "shipments", "on_time", (F.col("on_time") / F.col("shipments")).alias("on_time_rate"),
+                "carrier_median"))
+
+
+CARRIER_ON_TIME_RATE_BY_MONTH_SQL = f"""
+WITH {_SQL_CURRENT},
+d AS (SELECT nfc_normalize(trim(carrier)) AS carrier, delay_days, date_trunc('month', shipped_at)::DATE AS month
+      FROM cur WHERE status = '배송완료'),
+v AS (SELECT carrier, delay_days, count(*) AS n FROM d GROUP BY 1, 2),
+c AS (SELECT *, sum(n) OVER (PARTITION BY carrier ORDER BY delay_days) AS cum,
+             sum(n) OVER (PARTITION BY carrier) AS total FROM v),
+m AS (SELECT carrier, min(delay_days) FILTER (WHERE cum * 2 >= total) AS carrier_median FROM c GROUP BY 1)
+SELECT d.carrier, d.month, count(*) AS shipments, count(*) FILTER (WHERE d.delay_days <= m.carrier_median) AS on_time,
+       (count(*) FILTER (WHERE d.delay_days <= m.carrier_median))::DOUBLE / count(*) AS on_time_rate, m.carrier_median
+FROM d JOIN m USING (carrier) GROUP BY d.carrier, d.month, m.carrier_median
+"""
