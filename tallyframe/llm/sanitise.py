@@ -78,27 +78,34 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) > 2)
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """Each protected value with the words near it, once per different surroundings."""
+def _surroundings(found: DataFrame) -> DataFrame:
+    """Each place of a protected value: its document's ``row``, the ``value`` and the words ``near`` it."""
     span = F.col("span")
     near = F.concat(F.slice(F.reverse(_words(span["near"]["before"])), 1, NEAR_WORDS), F.slice(_words(span["near"]["after"]), 1, NEAR_WORDS))
-    return (found.where(F.size("base") > 0).select(F.explode("base").alias("span"))
-            .select(F.lower(span["hit"]).alias("value"), F.array_distinct(near).alias("near")).distinct())
+    return (found.where(F.size("base") > 0).select("row", F.explode("base").alias("span"))
+            .select("row", F.lower(span["hit"]).alias("value"), F.array_distinct(near).alias("near")))
 
 
 def disclosing_words(found: DataFrame) -> DataFrame:
-    """``word`` and ``disclosure``: how much of a protected value's information the word gives at most."""
-    contexts = stored(_contexts(found), "contexts")
+    """``word`` and ``disclosure``, for words that give at least ``GENERALISE`` of a protected value's information."""
+    places = stored(_surroundings(found), "surroundings")
+    contexts = places.select("value", "near").distinct()
+    n = F.lit(float(max(2, found.count())))
+    information = F.greatest(F.log2(n / F.col("n_value")), F.lit(1.0))
+    disclosure = lambda n_word: 1 + F.log2(F.least(F.lit(1.0), F.col("both") / F.col(n_word))) / information
     together = contexts.select("value", F.explode("near").alias("word")).groupBy("value", "word").agg(
         F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    pairs = stored(together.join(contexts.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")), "value"), "pairs")
+    # Documents that have a word near any value are some of those that have it, so words
+    # that disclose too little even by this count need no count over the corpus.
+    n_near = (places.select("row", F.explode("near").alias("word")).distinct()
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n_near")))
+    pairs = stored(together.join(contexts.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")), "value")
+                   .join(n_near, "word").where(disclosure("n_near") >= GENERALISE), "pairs")
     candidates = stored(pairs.select("word").distinct(), "candidates")
     n_word = (found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(candidates, "word")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
-    n = F.lit(float(max(2, found.count())))
-    likelihood = F.least(F.lit(1.0), F.col("both") / F.col("n_word"))
-    information = F.greatest(F.log2(n / F.col("n_value")), F.lit(1.0))
-    return pairs.join(n_word, "word").groupBy("word").agg(F.max(1 + F.log2(likelihood) / information).alias("disclosure"))
+    return (pairs.join(n_word, "word").groupBy("word").agg(F.max(disclosure("n_word")).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISE))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(*[F.col(f"_{kind}") for kind in PATTERNS]))
     found = stored(rows.select("row", "document", base.alias("base")), "patterns").withColumn("text", F.col("document.text"))
 
-    words = stored(disclosing_words(found).where(F.col("disclosure") >= GENERALISE), "disclosing")
+    words = stored(disclosing_words(found), "disclosing")
     held = (found.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
             .groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("words"),
                                 F.collect_list(F.when(F.col("disclosure") >= REMOVE, F.col("word"))).alias("removed")))
