@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.storage import corpus_table, stored
+from tallyframe.llm.storage import corpus_table, limit_batches, stored
 from tallyframe.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 10
@@ -81,6 +81,7 @@ def without_hits(text: str, hit: np.ndarray) -> str:
 def _indexes(benchmark: DataFrame, window: int) -> list:
     """Broadcast indexes of the benchmark, each over a block of bounded size."""
     spark = benchmark.sparkSession
+    limit_batches(spark)
     items = stored(benchmark.where("text is not null").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text").distinct(), "benchmark")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

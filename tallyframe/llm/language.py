@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.sampling import held_out, sample_per_label
-from tallyframe.llm.storage import corpus_table, stored
+from tallyframe.llm.storage import corpus_table, limit_batches, stored
 
 UNKNOWN = "und"
 BUCKETS = 1024  # of hashed trigrams
 SAMPLE = 1500  # documents of each language that the machines learn from
-SLICE = 256  # texts profiled at once
+SLICE = 32  # texts profiled at once
 # Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "germanic": ("da", "de", "en", "is", "nl", "no", "sv"),
@@ -96,6 +96,8 @@ class LanguageModel:
 
     def __init__(self, labelled: DataFrame, sample: int = SAMPLE):
         """Learn from ``text`` and ``lang`` of about ``sample`` documents of each language."""
+        limit_batches(labelled.sparkSession)
+
         @F.pandas_udf("array<double>")
         def profile(texts: pd.Series) -> pd.Series:
             return pd.Series([row for at in range(0, len(texts), SLICE) for row in trigram_profiles(texts[at:at + SLICE])])
@@ -130,6 +132,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     has no letter is "und" with score 0, and so is every text if the model has
     learned no language. Only ``text`` is looked at, whole.
     """
+    limit_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

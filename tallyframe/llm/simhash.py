@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.storage import corpus_table, stored
+from tallyframe.llm.storage import corpus_table, limit_batches, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -51,6 +51,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             prints = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch.column(1)), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
+    limit_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
 
 

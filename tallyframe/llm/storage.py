@@ -10,6 +10,20 @@ from tallyframe.session import work_dir
 from tallyframe.sources.tables import table_path
 
 
+TEXTS_PER_BATCH = 500
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of at most ``TEXTS_PER_BATCH`` rows.
+
+    Documents are long, so Spark's default of 10,000 rows would hold much memory in
+    every worker. A limit that the session has set lower stays.
+    """
+    option = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(option)) <= TEXTS_PER_BATCH:
+        spark.conf.set(option, TEXTS_PER_BATCH)
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
