@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyframe.llm.storage import corpus_table, stored
+from tallyframe.llm.storage import corpus_table, limit_batches, stored
 from tallyframe.llm.suffix_automaton import SuffixAutomaton
 
 WINDOW = 50
@@ -125,7 +125,10 @@ def repeated_words(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     Rows without an id neither lose words nor cost others any; rows that share an
     id do not count as earlier than each other.
     """
-    places = stored(_all_stretches(rows, window), "stretches")
+    found = stored(_all_stretches(rows, window), "stretches")
+    # Equal windows share their shard, so shards of a single document have nothing to compare.
+    shared = found.groupBy("shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    places = stored(found.join(shared.select("shard"), "shard"), "shared-stretches")
     classes = stored(places.groupBy("shard", "content").agg(
         F.min(F.struct("doc_id", "row", "start", "n")).alias("first"), F.max("doc_id").alias("last")), "contents")
     copied = classes.where(F.col("last") > F.col("first.doc_id")).select("shard", "content", F.col("first.doc_id").alias("first"))
@@ -148,6 +151,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     the texts as given. Null and empty texts have no words; repeated rows are
     returned each.
     """
+    limit_batches(documents.sparkSession)
     rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "texts")
     spans = stored(repeated_words(rows, window), "repeats")
 
