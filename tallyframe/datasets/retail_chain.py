@@ -1,338 +1,202 @@
-"""A department-store chain dataset generated reproducibly at any scale.
-
-Fourteen related tables: regions, districts, stores, floors, departments,
-tenants, products, employees, members, visits, sales, sale_items,
-inventory_snapshots and promotions. Every value is a keyed hash draw, so the
-tables are the same however Spark partitions the work. Row counts grow with
-``scale`` (parent counts used as moduli grow with them); planted signals are
-capital-area skew, December/November/February peaks, a rising food and a
-falling electronics trend in late 2024, heavier discounts in November and
-December, and more stock-outs for food.
-
-Each table is written and read back before its children use it, so the
-lineage stays short and a lost executor recomputes one table at most.
+"""A department-store chain generated at any scale, to try the chain jobs on.
+
+Ids are nested: a store has one department per category, a department a fixed
+number of tenants and staff, a tenant a fixed number of products. A row's id thus
+names its parents, and prices, joining dates and promotion days are functions of
+ids. Every table, and every sale, is computed from keyed draws without a join, in
+any order and on any number of executors. The data hold together: members buy from
+the day they join (before, they are guests), staff sell in their own department,
+and lines are discounted on the promotion days of their department.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.draws import (
-    below,
-    day_in,
-    draw_mod,
-    hot_key,
-    label,
-    pad_width,
-    pick,
-    scaled,
-    seasonal_day,
-    uniform,
-    weighted,
-)
+from tallyframe.functions.draws import below, draw_mod, label, popular, scaled, season_day, unit
 from tallyframe.operators.updates import fan_out
-from tallyframe.plans.retail import reconcile_sales
+from tallyframe.plans.retail import NORMAL_SALE, reconcile_sales
 from tallyframe.sinks import write_table
 from tallyframe.sources.tables import table_path
 
-# Row counts at scale 1.
-BASE_ROWS = {
-    "districts": 60, "stores": 30, "departments": 200, "tenants": 400, "products": 3000,
-    "employees": 3000, "members": 50000, "visits": 150000, "sales": 250000,
-    "inventory_snapshots": 120000, "promotions": 300,
-}
+# Row counts at scale 1; the other tables follow from the stores.
+BASE_ROWS = {"stores": 40, "members": 60_000, "visits": 400_000, "sales": 200_000}
+TENANTS, STAFF, PRODUCTS = 3, 5, 8  # per department, per department, per tenant
+
+FIRST_DAY, MONTHS = "2024-01-01", 24
+# How busy each month is, January first: gifts before the new-year and autumn holidays, sales at the year's end.
+BUSY = [9, 8, 6, 6, 8, 6, 6, 6, 9, 7, 8, 11]
 
-# The 17 provinces: (id, name, type, capital area flag).
-REGIONS = [
-    (1, "서울", "특별시", 1), (2, "부산", "광역시", 0), (3, "대구", "광역시", 0),
-    (4, "인천", "광역시", 1), (5, "광주", "광역시", 0), (6, "대전", "광역시", 0),
-    (7, "울산", "광역시", 0), (8, "세종", "특별자치시", 0), (9, "경기", "도", 1),
-    (10, "강원", "특별자치도", 0), (11, "충북", "도", 0), (12, "충남", "도", 0),
-    (13, "전북", "특별자치도", 0), (14, "전남", "도", 0), (15, "경북", "도", 0),
-    (16, "경남", "도", 0), (17, "제주", "특별자치도", 0),
-]
-CAPITAL_REGIONS = [1, 9, 4]  # Seoul, Gyeonggi, Incheon
-POP_BANDS = ["상", "중", "하"]  # high, middle, low
-STORE_FORMATS = [(12, "본점"), (27, "플래그십"), (50, "아울렛")]  # flagship store, flagship, outlet
-LOCAL_STORE = "지역점"  # local store
-FLOOR_LABELS = ["B1", "1F", "2F", "3F"]
-FLOOR_THEMES = ["식품관", "명품", "여성패션", "리빙"]  # food hall, luxury, women's fashion, living
-DEPT_NAMES = ["명품관", "여성패션", "식품관", "가전", "리빙", "뷰티"]  # luxury, fashion, food, appliances, living, beauty
-DEPT_CATEGORIES = ["LUXURY", "FASHION", "FOOD", "ELECTRONICS", "LIVING", "BEAUTY"]
-TIER_LUXURY, TIER_CONTEMPORARY, TIER_NATIONAL = "명품", "컨템포러리", "내셔널"
-CONTRACTS = ["직매입", "특정매입", "임대"]  # direct purchase, consignment, lease
-PRODUCT_CATEGORIES = ["의류", "잡화", "식품", "가전", "화장품", "리빙"]  # clothing, goods, food, appliances, cosmetics, living
-# Price bands by department category: (base price, steps, step size) in won.
-PRICE_BANDS = {
-    "LUXURY": (800000, 50, 120000), "ELECTRONICS": (300000, 40, 50000), "FASHION": (90000, 40, 12000),
-    "LIVING": (50000, 40, 8000), "BEAUTY": (40000, 30, 5000), "FOOD": (8000, 30, 2000),
+# Provinces with their inhabitants in units of ten thousand people, rounded.
+PROVINCES = {
+    "서울": 940, "부산": 330, "대구": 240, "인천": 300, "광주": 140, "대전": 140, "울산": 110, "세종": 40, "경기": 1360,
+    "강원": 150, "충북": 160, "충남": 210, "전북": 180, "전남": 180, "경북": 260, "경남": 330, "제주": 70,
 }
-ROLES = [(6, "점장"), (22, "매니저"), (82, "판매")]  # store manager, manager, sales
-ROLE_CS = "CS"
-# Monthly salary by role: (base, steps, step size) in won.
-SALARIES = {"점장": (7000000, 30, 100000), "매니저": (4500000, 25, 80000),
-            "판매": (2800000, 20, 60000), "CS": (2600000, 15, 50000)}
-EMPLOYMENT_TYPES = ["정규", "계약", "파견"]  # permanent, contract, agency
-MEMBER_GRADES = [(30, "디아너스"), (130, "플래티넘"), (400, "골드")]  # top 3%, next 10%, next 27% of 1000
-MEMBER_GRADE_BASE = "우수"  # the remaining 60%
-GENDERS = ["M", "F"]
-VISIT_CHANNELS = ["오프라인", "앱", "발렛", "픽업"]  # walk-in, app, valet, pick-up
-PAYMENT_METHODS = ["카드", "현금", "상품권", "간편결제"]  # card, cash, gift card, easy pay
-SALE_STATUSES = [(35, "반품"), (60, "취소")]  # returned 3.5%, cancelled 2.5% of 1000
-SALE_NORMAL = "정상"
-PROMO_TYPES = ["정기세일", "사은행사", "멤버십데이"]  # seasonal sale, gift event, membership day
-
-
-def _ids(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(1, count + 1).withColumnRenamed("id", "n")
-
-
-class RetailChainBuilder:
-    """Builds the chain's tables into ``out`` (one ``<table>.parquet`` folder per table)."""
-
-    def __init__(self, spark: SparkSession, scale: float, out: str):
-        self.spark = spark
-        self.scale = scale
-        self.out = out.rstrip("/")
-        self.n = {name: scaled(base, scale) for name, base in BASE_ROWS.items()}
-        self.n["floors"] = self.n["stores"] * 4
-        # Stores 1..hot draw 60% of visits: twelve of thirty at scale 1.
-        self.hot_stores = max(1, self.n["stores"] * 12 // 30)
-        self.tables: dict[str, DataFrame] = {}
-
-    def _save(self, name: str, df: DataFrame) -> DataFrame:
-        self.tables[name] = write_table(df, table_path(self.out, name))
-        return self.tables[name]
-
-    def _capital_or_any(self, salt: str, key: str, share: int) -> F.Column:
-        return F.when(below(f"{salt}.capital", key, share),
-                      pick(f"{salt}.capital_pick", key, CAPITAL_REGIONS).cast("long")
-                      ).otherwise(uniform(f"{salt}.any", key, 1, len(REGIONS)))
-
-    def regions(self) -> DataFrame:
-        df = self.spark.createDataFrame(
-            REGIONS, "region_id long, region_name string, region_type string, is_capital_area byte")
-        return self._save("regions", df)
-
-    def districts(self) -> DataFrame:
-        n = self.n["districts"]
-        df = _ids(self.spark, n).select(
-            F.col("n").alias("district_id"),
-            self._capital_or_any("district.region", "n", 55).alias("region_id"),
-            label("자치구", "n", pad_width(2, n)).alias("district_name"),
-            pick("district.pop", "n", POP_BANDS).alias("pop_band"))
-        return self._save("districts", df)
-
-    def stores(self) -> DataFrame:
-        n = self.n["stores"]
-        df = _ids(self.spark, n).select(
-            F.col("n").alias("store_id"),
-            uniform("store.district", "n", 1, self.n["districts"]).alias("district_id"),
-            label("점포", "n", pad_width(2, n)).alias("store_name"),
-            weighted("store.format", "n", STORE_FORMATS, LOCAL_STORE).alias("store_format"),
-            day_in("store.opened", "n", "2005-01-01", 6500).alias("opened_at"),
-            uniform("store.area", "n", 20000, 90000).cast("int").alias("gross_area_m2"))
-        return self._save("stores", df)
-
-    def floors(self) -> DataFrame:
-        slot = ((F.col("n") - 1) % 4 + 1).cast("int")
-        df = _ids(self.spark, self.n["floors"]).select(
-            F.col("n").alias("floor_id"),
-            (F.floor((F.col("n") - 1) / 4) + 1).cast("long").alias("store_id"),
-            F.element_at(F.array(*map(F.lit, FLOOR_LABELS)), slot).alias("floor_label"),
-            F.element_at(F.array(*map(F.lit, FLOOR_THEMES)), slot).alias("floor_theme"))
-        return self._save("floors", df)
-
-    def departments(self) -> DataFrame:
-        n, stores = self.n["departments"], self.n["stores"]
-        store = (F.col("n") - 1) % stores + 1
-        df = _ids(self.spark, n).select(
-            F.col("n").alias("department_id"),
-            store.alias("store_id"),
-            ((store - 1) * 4 + uniform("dept.floor", "n", 1, 4)).alias("floor_id"),
-            F.concat(pick("dept.name", "n", DEPT_NAMES), F.lit(" "),
-                     F.lpad(F.col("n").cast("string"), pad_width(3, n), "0")).alias("dept_name"),
-            pick("dept.category", "n", DEPT_CATEGORIES).alias("dept_category"))
-        return self._save("departments", df)
-
-    def tenants(self) -> DataFrame:
-        n = self.n["tenants"]
-        depts = self.tables["departments"].select("department_id", "store_id", "dept_category")
-        base = _ids(self.spark, n).withColumn("department_id", (F.col("n") - 1) % self.n["departments"] + 1)
-        t = base.join(depts, "department_id")
-        tier_draw = draw_mod("tenant.tier", "n", 100)
-        contract = pick("tenant.contract", "n", CONTRACTS)
-        commission = (F.when(contract == CONTRACTS[2], F.lit(0))
-                      .when(contract == CONTRACTS[0], uniform("tenant.commission", "n", 18, 8))
-                      .otherwise(uniform("tenant.commission", "n", 28, 10)))
-        df = t.select(
-            F.col("n").alias("tenant_id"), "department_id", "store_id",
-            label("브랜드", "n", pad_width(3, n)).alias("brand_name"),
-            F.when((F.col("dept_category") == "LUXURY") & (tier_draw < 70), F.lit(TIER_LUXURY))
-             .when(tier_draw < 35, F.lit(TIER_LUXURY))
-             .when(tier_draw < 70, F.lit(TIER_CONTEMPORARY))
-             .otherwise(F.lit(TIER_NATIONAL)).alias("brand_tier"),
-            contract.alias("contract_type"),
-            commission.cast("decimal(5,2)").alias("commission_rate"))
-        return self._save("tenants", df)
-
-    def products(self) -> DataFrame:
-        n = self.n["products"]
-        tenants = self.tables["tenants"].select("tenant_id", "store_id", "department_id")
-        depts = self.tables["departments"].select("department_id", "dept_category")
-        base = _ids(self.spark, n).withColumn("tenant_id", (F.col("n") - 1) % self.n["tenants"] + 1)
-        p = base.join(tenants, "tenant_id").join(depts, "department_id")
-        price = F.lit(None).cast("long")
-        for category, (low, steps, step) in PRICE_BANDS.items():
-            price = F.when(F.col("dept_category") == category, uniform("product.price", "n", low, steps, step)
-                           ).otherwise(price)
-        price = price.cast("decimal(12,2)")
-        cost_rate = (F.lit(55) + draw_mod("product.cost", "n", 26)).cast("decimal(4,0)") / F.lit(100)
-        df = p.select(
-            F.col("n").alias("product_id"), "tenant_id", "store_id", "dept_category",
-            label("상품", "n", pad_width(4, n)).alias("product_name"),
-            pick("product.category", "n", PRODUCT_CATEGORIES).alias("category"),
-            price.alias("unit_price"),
-            F.round(price * cost_rate, 0).cast("decimal(12,2)").alias("cost"))
-        return self._save("products", df)
-
-    def employees(self) -> DataFrame:
-        n = self.n["employees"]
-        depts = self.tables["departments"].select("department_id", "store_id")
-        base = _ids(self.spark, n).withColumn("department_id", (F.col("n") - 1) % self.n["departments"] + 1)
-        role = weighted("employee.role", "n", ROLES, ROLE_CS)
-        salary = F.lit(None).cast("long")
-        for name, (low, steps, step) in SALARIES.items():
-            salary = F.when(role == name, uniform("employee.salary", "n", low, steps, step)).otherwise(salary)
-        df = base.join(depts, "department_id").select(
-            F.col("n").alias("employee_id"), "store_id", "department_id",
-            label("사원", "n", pad_width(4, n)).alias("emp_name"),
-            role.alias("role"),
-            pick("employee.type", "n", EMPLOYMENT_TYPES).alias("employment_type"),
-            day_in("employee.hired", "n", "2012-01-01", 4900).alias("hire_date"),
-            salary.cast("decimal(12,2)").alias("monthly_salary"))
-        return self._save("employees", df)
-
-    def members(self) -> DataFrame:
-        df = _ids(self.spark, self.n["members"]).select(
-            F.col("n").alias("member_id"),
-            weighted("member.grade", "n", MEMBER_GRADES, MEMBER_GRADE_BASE, scale=1000).alias("grade"),
-            self._capital_or_any("member.region", "n", 60).alias("home_region_id"),
-            uniform("member.birth", "n", 1955, 55).cast("short").alias("birth_year"),
-            pick("member.gender", "n", GENDERS).alias("gender"),
-            day_in("member.joined", "n", "2018-01-01", 2900).alias("joined_at"),
-            below("member.opt_in", "n", 62).cast("byte").alias("marketing_opt_in"))
-        return self._save("members", df)
-
-    def _seasonal_day(self, salt: str, peaks: list[tuple[int, str, int]]) -> F.Column:
-        """A date from peak ranges, else any day of 2023-2025."""
-        return seasonal_day(salt, "n", peaks, "2023-01-01", 1095)
-
-    def visits(self) -> DataFrame:
-        store = hot_key("visit.store", "n", 60, self.hot_stores, self.n["stores"])
-        day = self._seasonal_day("visit", [(18, "2024-12-01", 31), (28, "2024-02-01", 14)])
-        df = _ids(self.spark, self.n["visits"]).select(
-            F.col("n").alias("visit_id"),
-            uniform("visit.member", "n", 1, self.n["members"]).alias("member_id"),
-            store.alias("store_id"),
-            day.cast("timestamp_ntz").alias("visited_at"),
-            uniform("visit.dwell", "n", 10, 170).cast("int").alias("dwell_min"),
-            pick("visit.channel", "n", VISIT_CHANNELS).alias("channel"))
-        return self._save("visits", df)
-
-    def sales_headers(self) -> DataFrame:
-        """Sale headers with zero amounts; amounts come from the lines later."""
-        tenants = self.tables["tenants"].select("tenant_id", "store_id")
-        day = self._seasonal_day("sale", [(20, "2024-12-01", 31), (32, "2024-11-01", 30),
-                                          (42, "2024-02-01", 14)])
-        zero = F.lit(0).cast("decimal(14,2)")
-        base = _ids(self.spark, self.n["sales"]).withColumn(
-            "tenant_id", uniform("sale.tenant", "n", 1, self.n["tenants"]))
-        return base.join(tenants, "tenant_id").select(
-            F.col("n").alias("sale_id"), "store_id", "tenant_id",
-            F.when(below("sale.guest", "n", 12), F.lit(None).cast("long"))
-             .otherwise(uniform("sale.member", "n", 1, self.n["members"])).alias("member_id"),
-            uniform("sale.employee", "n", 1, self.n["employees"]).alias("employee_id"),
-            day.cast("timestamp_ntz").alias("sold_at"),
-            pick("sale.payment", "n", PAYMENT_METHODS).alias("payment_method"),
-            weighted("sale.status", "n", SALE_STATUSES, SALE_NORMAL, scale=1000).alias("sale_status"),
-            zero.alias("gross_amount"), zero.alias("discount_amount"), zero.alias("net_amount"),
-            F.lit(0).cast("decimal(12,2)").alias("point_earned"))
-
-    def sale_items(self, headers: DataFrame) -> DataFrame:
-        """One to four lines per sale, each a product of the sale's tenant.
-
-        A sale fans out into ``k + 1`` rows (``fan_out``); line ``i`` of sale
-        ``s`` gets id ``s * 10 + i``. The product is one of the tenant's
-        first seven (products are dealt to tenants round-robin).
-        """
-        products = self.tables["products"].select("product_id", "dept_category", F.col("unit_price"))
-        n_tenants = self.n["tenants"]
-        lines = fan_out(headers.select("sale_id", "tenant_id", F.year("sold_at").alias("_year"),
-                                       F.month("sold_at").alias("_month")),
-                        draw_mod("item.count", "sale_id", 4), "_i")
-        lines = lines.withColumn("sale_item_id", F.col("sale_id") * 10 + F.col("_i"))
-        lines = lines.withColumn(
-            "product_id", F.col("tenant_id") + F.lit(n_tenants) * draw_mod("item.product", "sale_item_id", 7))
-        j = lines.join(products, "product_id")
-        late_2024 = (F.col("_year") == 2024) & (F.col("_month") >= 7)
-        trend = (F.when((F.col("dept_category") == "FOOD") & late_2024, F.lit(2))
-                 .when((F.col("dept_category") == "ELECTRONICS") & late_2024, F.lit(-1)).otherwise(F.lit(0)))
-        quantity = F.greatest(F.lit(1), uniform("item.qty", "sale_item_id", 1, 3) + trend).cast("int")
-        peak = F.col("_month").isin(11, 12)
-        rate = (F.when(peak, uniform("item.discount", "sale_item_id", 15, 21))
-                .otherwise(draw_mod("item.discount", "sale_item_id", 13))).cast("decimal(4,0)") / F.lit(100)
-        df = j.select("sale_item_id", "sale_id", "product_id", quantity.alias("quantity"),
-                      F.col("unit_price").cast("decimal(12,2)").alias("unit_price"),
-                      F.round(F.col("unit_price") * rate, 0).cast("decimal(12,2)").alias("line_discount"))
-        return self._save("sale_items", df)
-
-    def inventory_snapshots(self) -> DataFrame:
-        products = self.tables["products"].select("product_id", "store_id", "dept_category")
-        base = _ids(self.spark, self.n["inventory_snapshots"]).withColumn(
-            "product_id", uniform("stock.product", "n", 1, self.n["products"]))
-        low = (((F.col("dept_category") == "FOOD") & below("stock.low", "n", 25)) | below("stock.low", "n", 10))
-        df = base.join(products, "product_id").select(
-            F.col("n").alias("snapshot_id"), "store_id", "product_id",
-            F.add_months(F.lit("2024-01-01").cast("date"), draw_mod("stock.month", "n", 12).cast("int"))
-             .alias("snapshot_date"),
-            F.when(low, draw_mod("stock.low_qty", "n", 8)).otherwise(uniform("stock.qty", "n", 20, 180))
-             .cast("int").alias("on_hand_qty"),
-            uniform("stock.safety", "n", 10, 20).cast("int").alias("safety_qty"))
-        return self._save("inventory_snapshots", df)
-
-    def promotions(self) -> DataFrame:
-        start = day_in("promo.start", "n", "2023-01-01", 1080)
-        df = _ids(self.spark, self.n["promotions"]).select(
-            F.col("n").alias("promotion_id"),
-            uniform("promo.store", "n", 1, self.n["stores"]).alias("store_id"),
-            pick("promo.category", "n", DEPT_CATEGORIES).alias("dept_category"),
-            pick("promo.type", "n", PROMO_TYPES).alias("promo_type"),
-            start.alias("start_date"),
-            F.date_add(start, uniform("promo.length", "n", 3, 18).cast("int")).alias("end_date"),
-            uniform("promo.budget", "n", 5000000, 60, 1000000).cast("decimal(14,2)").alias("budget"))
-        return self._save("promotions", df)
-
-    def build(self) -> dict[str, DataFrame]:
-        self.regions()
-        self.districts()
-        self.stores()
-        self.floors()
-        self.departments()
-        self.tenants()
-        self.products()
-        self.employees()
-        self.members()
-        self.visits()
-        headers = self.sales_headers()
-        items = self.sale_items(headers)
-        self._save("sales", reconcile_sales(headers, items))
-        self.inventory_snapshots()
-        self.promotions()
-        return self.tables
+# Department categories: lowest price in won, and how many times that the dearest product costs.
+CATEGORIES = {"FOOD": (3_000, 15), "BEAUTY": (12_000, 20), "FASHION": (30_000, 25), "LIVING": (10_000, 60),
+              "ELECTRONICS": (50_000, 50), "LUXURY": (400_000, 20)}
+GRADES = [(0.02, "VIP"), (0.1, "골드"), (0.3, "실버")]  # the most active members; gold, silver
+GRADE_BASE = "일반"  # regular
+CANCELLED, RETURNED = "취소", "반품"
+
+
+def _parent(child: str | Column, per_parent: int) -> Column:
+    """The parent's id where each parent has ``per_parent`` children in a row."""
+    return F.floor(((F.col(child) if isinstance(child, str) else child) - 1) / per_parent).cast("long") + 1
+
+
+def _category(department: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, CATEGORIES)), ((department - 1) % len(CATEGORIES) + 1).cast("int"))
+
+
+def _province(salt: str, key: str) -> Column:
+    """A province's id, as likely as its share of the inhabitants."""
+    at, upto, out = unit(salt, key) * sum(PROVINCES.values()), sum(PROVINCES.values()), F.lit(len(PROVINCES))
+    for i, people in reversed(list(enumerate(PROVINCES.values(), start=1))):
+        out = F.when(at < upto, F.lit(i)).otherwise(out)
+        upto -= people
+    return out.cast("long")
+
+
+def _price(product: Column) -> Column:
+    """Prices spread evenly by ratio between the category's cheapest and dearest, in hundreds of won."""
+    category = _category(_parent(product, TENANTS * PRODUCTS))
+    bands = F.create_map(*[F.lit(x) for name, band in CATEGORIES.items() for x in (name, float(band[0]))])
+    ratios = F.create_map(*[F.lit(x) for name, band in CATEGORIES.items() for x in (name, float(band[1]))])
+    return (F.round(bands[category] * F.pow(ratios[category], unit("price", product)) / 100) * 100).cast("decimal(12,2)")
+
+
+def _joined(member: Column) -> Column:
+    """Two thirds of the members are there from the start; the others join evenly over the period."""
+    days = F.greatest(F.lit(0), (unit("joined", member) * 3 - 2) * (MONTHS * 30))
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), days.cast("int"))
+
+
+def _promotion(department: Column, quarter: Column) -> tuple[Column, Column, Column]:
+    """Whether a department promotes in a quarter (counted from 0), and the first and last day, both in the quarter."""
+    key = F.concat_ws("-", department.cast("string"), quarter.cast("string"))
+    first = F.date_add(F.add_months(F.lit(FIRST_DAY).cast("date"), (quarter * 3).cast("int")),
+                       draw_mod("promotion-first", key, 70).cast("int"))
+    return below("promotion", key, 60), first, F.date_add(first, (draw_mod("promotion-days", key, 12) + 6).cast("int"))
+
+
+def _ids(spark: SparkSession, count: int, name: str) -> DataFrame:
+    return spark.range(1, count + 1).withColumnRenamed("id", name)
+
+
+def _places(spark: SparkSession, stores: int) -> dict[str, DataFrame]:
+    """Provinces, districts, stores with their floors, and departments."""
+    districts = 2 * stores
+    departments = _ids(spark, stores * len(CATEGORIES), "department_id").withColumn(
+        "store_id", _parent("department_id", len(CATEGORIES)))
+    floors = fan_out(_ids(spark, stores, "store_id"), draw_mod("floors", "store_id", 5) + 2, "level")
+    return {
+        "regions": spark.createDataFrame([(i, name) for i, name in enumerate(PROVINCES, start=1)],
+                                         "region_id long, region_name string"),
+        "districts": _ids(spark, districts, "district_id").select(
+            "district_id", _province("district", "district_id").alias("region_id"),
+            label("구역 ", "district_id", len(str(districts))).alias("district_name")),
+        "stores": _ids(spark, stores, "store_id").select(
+            "store_id", (draw_mod("store-district", "store_id", districts) + 1).alias("district_id"),
+            label("매장 ", "store_id", len(str(stores))).alias("store_name")),
+        "floors": floors.select((F.col("store_id") * 10 + F.col("level")).alias("floor_id"), "store_id", "level"),
+        "departments": departments.select(
+            "department_id", "store_id", _category(F.col("department_id")).alias("dept_category"),
+            (F.col("store_id") * 10 + draw_mod("department-floor", "department_id", 3)).alias("floor_id")),
+    }
+
+
+def _offer(spark: SparkSession, departments: int) -> dict[str, DataFrame]:
+    """Tenants, staff, products, monthly stock counts and promotions of the departments."""
+    tenants = _ids(spark, departments * TENANTS, "tenant_id").withColumn("department_id", _parent("tenant_id", TENANTS))
+    staff = _ids(spark, departments * STAFF, "employee_id").withColumn("department_id", _parent("employee_id", STAFF))
+    products = (_ids(spark, departments * TENANTS * PRODUCTS, "product_id")
+                .withColumn("tenant_id", _parent("product_id", PRODUCTS))
+                .withColumn("department_id", _parent("tenant_id", TENANTS)))
+    store = _parent("department_id", len(CATEGORIES))
+    category = _category(F.col("department_id"))
+
+    months = fan_out(products, F.lit(MONTHS - 1), "month")
+    count = F.col("product_id") * MONTHS + F.col("month")
+    safety = draw_mod("safety", "product_id", 25) + 5
+    # Stock covers up to five times the safety level; fresh food is kept shorter.
+    cover = unit("stock", count) * F.when(category == "FOOD", 3).otherwise(5)
+
+    quarters = fan_out(_ids(spark, departments, "department_id"), F.lit(MONTHS // 3 - 1), "quarter")
+    runs, first, last = _promotion(F.col("department_id"), F.col("quarter"))
+    return {
+        "tenants": tenants.select("tenant_id", "department_id", store.alias("store_id")),
+        "employees": staff.select("employee_id", "department_id", store.alias("store_id")),
+        "products": products.select("product_id", "tenant_id", store.alias("store_id"), category.alias("dept_category"),
+                                    _price(F.col("product_id")).alias("unit_price")),
+        "inventory_snapshots": months.select(
+            count.alias("snapshot_id"), store.alias("store_id"), "product_id",
+            F.add_months(F.lit(FIRST_DAY).cast("date"), F.col("month")).alias("snapshot_date"),
+            F.floor(safety * cover).cast("int").alias("on_hand_qty"), safety.cast("int").alias("safety_qty")),
+        "promotions": quarters.where(runs).select(
+            (F.col("department_id") * (MONTHS // 3) + F.col("quarter")).alias("promotion_id"), store.alias("store_id"),
+            category.alias("dept_category"), first.alias("start_date"), last.alias("end_date")),
+    }
+
+
+def _visitor(salt: str, key: str, members: int, day: Column) -> Column:
+    """The member behind a visit or sale; null for guests and for members who join later."""
+    member = popular(f"{salt}-member", key, members)
+    return F.when((_joined(member) <= day) & ~below(f"{salt}-guest", key, 15), member)
+
+
+def _sales(spark: SparkSession, sales: int, members: int, stores: int) -> tuple[DataFrame, DataFrame]:
+    """Sale headers with amounts still zero, and their lines."""
+    department = ((popular("sale-store", "sale_id", stores) - 1) * len(CATEGORIES)
+                  + draw_mod("sale-category", "sale_id", len(CATEGORIES)) + 1)
+    rows = (_ids(spark, sales, "sale_id").withColumn("department_id", department)
+            .withColumn("day", season_day("sale-day", "sale_id", FIRST_DAY, MONTHS, BUSY)))
+    tenant = (F.col("department_id") - 1) * TENANTS + draw_mod("sale-tenant", "sale_id", TENANTS) + 1
+    status = unit("sale-status", "sale_id")
+    headers = rows.select(
+        "sale_id", _parent("department_id", len(CATEGORIES)).alias("store_id"), tenant.alias("tenant_id"),
+        _visitor("sale", "sale_id", members, F.col("day")).alias("member_id"),
+        ((F.col("department_id") - 1) * STAFF + draw_mod("sale-staff", "sale_id", STAFF) + 1).alias("employee_id"),
+        F.col("day").cast("timestamp_ntz").alias("sold_at"),
+        F.when(below("sale-card", "sale_id", 75), "카드").otherwise("현금").alias("payment_method"),  # card, cash
+        F.when(status < 0.02, CANCELLED).when(status < 0.06, RETURNED).otherwise(NORMAL_SALE).alias("sale_status"),
+        *[F.lit(0).cast("decimal(14,2)").alias(c) for c in ("gross_amount", "discount_amount", "net_amount")],
+        F.lit(0).cast("decimal(12,2)").alias("point_earned"))
+
+    # Most sales have one or two lines, a few have six.
+    lines = fan_out(rows.withColumn("tenant_id", tenant), F.floor(F.pow(unit("lines", "sale_id"), 3) * 6), "line")
+    lines = lines.withColumn("sale_item_id", F.col("sale_id") * 6 + F.col("line")).withColumn(
+        "product_id", (F.col("tenant_id") - 1) * PRODUCTS + popular("line-product", "sale_item_id", PRODUCTS))
+    quarter = F.floor(F.months_between(F.trunc("day", "quarter"), F.lit(FIRST_DAY).cast("date")) / 3).cast("int")
+    runs, first, last = _promotion(F.col("department_id"), quarter)
+    promoted = runs & F.col("day").between(first, last)
+    price = _price(F.col("product_id"))
+    quantity = F.when(promoted, draw_mod("quantity", "sale_item_id", 3) + 1).otherwise(draw_mod("quantity", "sale_item_id", 2) + 1)
+    off = F.when(promoted, (draw_mod("discount", "sale_item_id", 4) + 1) * 5).otherwise(0)  # per cent
+    items = lines.select("sale_item_id", "sale_id", "product_id", quantity.cast("int").alias("quantity"), price.alias("unit_price"),
+                         F.round(price * quantity * off / 100, 0).cast("decimal(12,2)").alias("line_discount"))
+    return headers, items
 
 
 def build_retail_chain(spark: SparkSession, scale: float, out: str) -> dict[str, DataFrame]:
-    """Generate the chain's fourteen tables at ``scale`` into the folder ``out``."""
-    return RetailChainBuilder(spark, scale, out).build()
+    """Write the chain's fourteen tables at ``scale`` into the folder ``out`` and return them."""
+    n = {name: scaled(rows, scale) for name, rows in BASE_ROWS.items()}
+    member = F.col("member_id")
+    grade = F.lit(GRADE_BASE)
+    for share, name in reversed(GRADES):
+        grade = F.when(member <= share * n["members"], name).otherwise(grade)
+    day = season_day("visit-day", "visit_id", FIRST_DAY, MONTHS, BUSY)
+    headers, items = _sales(spark, n["sales"], n["members"], n["stores"])
+    tables = _places(spark, n["stores"]) | _offer(spark, n["stores"] * len(CATEGORIES)) | {
+        "members": _ids(spark, n["members"], "member_id").select(
+            "member_id", grade.alias("grade"), _province("home", "member_id").alias("home_region_id"),
+            _joined(member).alias("joined_at")),
+        "visits": _ids(spark, n["visits"], "visit_id").select(
+            "visit_id", _visitor("visit", "visit_id", n["members"], day).alias("member_id"),
+            popular("visit-store", "visit_id", n["stores"]).alias("store_id"), day.cast("timestamp_ntz").alias("visited_at")),
+        "sale_items": items,
+    }
+    written = {name: write_table(df, table_path(out, name)) for name, df in tables.items()}
+    written["sales"] = write_table(reconcile_sales(headers, written["sale_items"]), table_path(out, "sales"))
+    return written

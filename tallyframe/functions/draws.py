@@ -83,39 +83,19 @@ def scaled(base: int, scale: float) -> int:
     return max(1, int(round(base * scale)))
 
 
-def pad_width(base: int, count: int) -> int:
-    """Zero-pad width: the base width, grown when ids need more digits."""
-    return max(base, len(str(count)))
+def unit(salt: str, *keys) -> Column:
+    """A draw as a double from 0 up to, but not including, 1."""
+    return draw(salt, *keys) / F.lit(float(1 << 32))
 
 
-def hot_key(salt: str, key, share: int, hot: int, total: int) -> Column:
-    """A foreign key in ``1..total`` where ``share``% of rows draw from the hot set ``1..hot``."""
-    return F.when(below(f"{salt}.hot", key, share), uniform(f"{salt}.hot_key", key, 1, hot)).otherwise(
-        uniform(f"{salt}.any_key", key, 1, total))
+def popular(salt: str, key, total: int, skew: float = 2.0) -> Column:
+    """An id in ``1..total``, small ids more often: the share of ids up to ``x`` is ``(x / total) ** (1 / skew)``."""
+    return F.floor(F.pow(unit(salt, key), skew) * total).cast("long") + 1
 
 
-def seasonal_day(salt: str, key, peaks: Sequence[tuple[int, str, int]], start: str, days: int) -> Column:
-    """A date from peak ranges, else any day of ``start .. start + days - 1``.
-
-    ``peaks`` are ``(cumulative share in %, first day, length in days)``: the
-    first peak whose share exceeds the row's draw supplies the date.
-    """
-    d = draw_mod(f"{salt}.season", key, 100)
-    out = day_in(f"{salt}.day", key, start, days)
-    for i, (limit, first, length) in reversed(list(enumerate(peaks))):
-        out = F.when(d < limit, day_in(f"{salt}.peak{i}", key, first, length)).otherwise(out)
-    return out
-
-
-def weighted_month_time(salt: str, key, months: Sequence[tuple[int, int]], last_month: int,
-                        first_year: int, years: int) -> Column:
-    """A timestamp in ``first_year .. first_year + years - 1``: weighted month, day 1-28, whole hour.
-
-    ``months`` are ``(cumulative share per mille, month)``; rows past the last
-    share fall in ``last_month``.
-    """
-    month = weighted(f"{salt}.month", key, months, last_month, scale=1000)
-    return F.make_timestamp_ntz(
-        uniform(f"{salt}.year", key, first_year, years).cast("int"), month.cast("int"),
-        uniform(f"{salt}.day", key, 1, 28).cast("int"), draw_mod(f"{salt}.hour", key, 24).cast("int"),
-        F.lit(0), F.lit(0))
+def season_day(salt: str, key, first: str, months: int, busy: Sequence[int]) -> Column:
+    """A date in the ``months`` from ``first``, the first of a January; ``busy`` weighs the months of a year."""
+    month_of = F.array(*[F.lit(m) for m in range(months) for _ in range(busy[m % 12])])
+    month = F.element_at(month_of, (draw_mod(f"{salt}-month", key, sum(busy[m % 12] for m in range(months))) + 1).cast("int"))
+    start = F.add_months(F.lit(first).cast("date"), month)
+    return F.date_add(start, F.floor(unit(f"{salt}-day", key) * F.day(F.last_day(start))).cast("int"))

@@ -57,7 +57,7 @@ def test_keys_unique_and_relations_hold(chain):
                           " OR product_id NOT IN (SELECT product_id FROM products)").fetchone()[0]
     assert orphans == 0
     lines = con.execute("SELECT min(c), max(c) FROM (SELECT count(*) c FROM sale_items GROUP BY sale_id)").fetchone()
-    assert lines[0] >= 1 and lines[1] <= 4
+    assert lines[0] == 1 and lines[1] <= 6
 
 
 def test_generation_does_not_depend_on_partitioning(spark, chain):
@@ -82,12 +82,30 @@ def test_draws_equal_zlib_crc32(spark):
     assert all(r.d == zlib.crc32(f"sample:{r.id}".encode()) for r in got)
 
 
-def test_peaks_are_planted(chain):
+@pytest.mark.parametrize("rule,broken", [
+    ("staff sell in their own store", "FROM sales s JOIN employees e USING (employee_id) WHERE s.store_id <> e.store_id"),
+    ("tenants sell in their own store", "FROM sales s JOIN tenants t USING (tenant_id) WHERE s.store_id <> t.store_id"),
+    ("lines hold products of the sale's tenant at their price", """
+        FROM sale_items i JOIN sales s USING (sale_id) JOIN products p USING (product_id)
+        WHERE p.tenant_id <> s.tenant_id OR p.unit_price <> i.unit_price"""),
+    ("members buy once they have joined", "FROM sales JOIN members USING (member_id) WHERE sold_at::DATE < joined_at"),
+    ("members visit once they have joined", "FROM visits JOIN members USING (member_id) WHERE visited_at::DATE < joined_at"),
+    ("lines are discounted on promotion days only", """
+        FROM sale_items i JOIN sales s USING (sale_id) JOIN products p USING (product_id)
+        LEFT JOIN promotions o ON o.store_id = s.store_id AND o.dept_category = p.dept_category
+                              AND s.sold_at::DATE BETWEEN o.start_date AND o.end_date
+        WHERE (i.line_discount > 0) <> (o.promotion_id IS NOT NULL)"""),
+    ("departments lie on a floor of their store", "FROM departments ANTI JOIN floors USING (floor_id, store_id)"),
+])
+def test_data_hold_together(chain, rule, broken):
+    _, _, con = chain
+    assert con.execute(f"SELECT count(*) {broken}").fetchone()[0] == 0, rule
+
+
+def test_busy_months_sell_more(chain):
     _, tables, _ = chain
-    sales = tables["sales"]
-    december = sales.where(F.date_format("sold_at", "yyyy-MM") == "2024-12").count()
-    # About a fifth of all sales fall in December 2024 (one of 36 months).
-    assert december > sales.count() * 0.15
+    per_month = {r.month: r["count"] for r in tables["sales"].groupBy(F.month("sold_at").alias("month")).count().collect()}
+    assert len(per_month) == 12 and per_month[12] > 1.3 * per_month[6]
 
 
 def test_category_trend_compares_halves(spark):
