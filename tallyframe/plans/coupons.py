@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyframe.sources.schemas import CANCELLED
 
 
+UNKNOWN_COUPON = "unknown"  # type of coupons that the catalogue lacks
+
+
 def coupon_roi(orders: DataFrame, redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
     """One row per coupon type, and one (``coupon_type`` null) for orders without coupons.
 
@@ -22,7 +25,7 @@ def coupon_roi(orders: DataFrame, redemptions: DataFrame, coupons: DataFrame) ->
     live = orders.where(F.col("order_status") != CANCELLED).select("order_id", "total_amount")
     per_order = (redemptions.join(coupons.select("coupon_id", "discount_type"), "coupon_id", "left")
                  .groupBy("order_id").agg(F.sum(F.col("discount_applied").cast("long")).alias("_coupon_discount"),
-                                          F.min("discount_type").alias("coupon_type"),
+                                          F.min(F.coalesce("discount_type", F.lit(UNKNOWN_COUPON))).alias("coupon_type"),
                                           F.count(F.lit(1)).alias("_redemptions")))
     j = live.join(per_order, "order_id", "left")
     groups = j.groupBy("coupon_type").agg(
@@ -41,7 +44,7 @@ def coupon_roi(orders: DataFrame, redemptions: DataFrame, coupons: DataFrame) ->
 
 COUPON_ROI_SQL = """
 WITH live AS (SELECT order_id, total_amount FROM orders WHERE order_status <> '취소'),
-po AS (SELECT r.order_id, sum(r.discount_applied) AS d, min(c.discount_type) AS coupon_type, count(*) AS n
+po AS (SELECT r.order_id, sum(r.discount_applied) AS d, min(coalesce(c.discount_type, 'unknown')) AS coupon_type, count(*) AS n
        FROM coupon_redemptions r LEFT JOIN coupons c USING (coupon_id) GROUP BY 1),
 j AS (SELECT l.*, po.d, po.coupon_type, po.n FROM live l LEFT JOIN po USING (order_id)),
 base AS (SELECT avg(total_amount) AS b FROM j WHERE n IS NULL),

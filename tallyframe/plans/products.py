@@ -23,6 +23,7 @@ from tallyframe.plans.shop_core import (
     line_seller,
     lines_once,
     orders_once,
+    sold_lines,
 )
 from tallyframe.session import output_path
 from tallyframe.sinks import write_table
@@ -63,16 +64,19 @@ FROM categories c LEFT JOIN ends e USING (category_id)
 
 
 def product_revenue(t: Tables) -> DataFrame:
-    return counted_lines(t).groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
+    """Revenue per catalogue product, summed before the catalogue joins so that a hot product is one row there."""
+    sums = sold_lines(t).groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
+    # An inner join: Spark would push a semi-join below the sums.
+    return sums.join(t.products.select("product_id"), "product_id")
 
 
 def product_margin(spark: SparkSession, root: str) -> DataFrame:
     """Units, revenue, cost, margin and margin rate per product from its counted lines."""
-    lines = counted_lines(Tables(spark, root), ("cost", "category_id"))
-    agg = lines.groupBy("product_id", F.col("product_category_id").alias("category_id")).agg(
-        F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum(F.col("quantity").cast("long") * F.col("product_cost").cast("long")).alias("cost"))
+    t = Tables(spark, root)
+    sums = sold_lines(t).groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"), F.sum("revenue").alias("revenue"))
+    agg = sums.join(t.products.select("product_id", "category_id", F.col("cost").alias("_unit_cost")), "product_id").withColumn(
+        "cost", F.col("units") * F.col("_unit_cost").cast("long"))
     return agg.select(
         "product_id", "category_id", "units", "revenue", "cost",
         (F.col("revenue") - F.col("cost")).alias("margin"),
@@ -193,9 +197,9 @@ def products_above_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     reviews = rated_reviews(t)
     total = reviews.select(F.sum(F.col("rating").cast("long"))).scalar()
     count = reviews.select(F.count(F.lit(1))).scalar()
-    per_product = (reviews.join(t.products.select("product_id"), "product_id", "left_semi")
-                   .groupBy("product_id").agg(F.sum(F.col("rating").cast("long")).alias("_sum"),
-                                              F.count(F.lit(1)).alias("review_count")))
+    per_product = (reviews.groupBy("product_id").agg(F.sum(F.col("rating").cast("long")).alias("_sum"),
+                                                     F.count(F.lit(1)).alias("review_count"))
+                   .join(t.products.select("product_id"), "product_id"))
     above = per_product.where(
         F.col("_sum").cast("decimal(38,0)") * count > total.cast("decimal(38,0)") * F.col("review_count"))
     return above.select("product_id", (F.col("_sum") / F.col("review_count")).alias("mean_rating"),

@@ -170,11 +170,11 @@ def revenue_rollup_region_nation(spark: SparkSession, root: str) -> DataFrame:
               .join(t.nation, F.col("c_nationkey") == F.col("n_nationkey"))
               .join(t.region, F.col("n_regionkey") == F.col("r_regionkey")))
     return placed.rollup("r_name", "n_name").agg(
-        F.sum("_revenue").alias("revenue"), F.sum("_orders").cast("long").alias("order_count"))
+        F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"), F.sum("_orders").cast("long").alias("order_count"))
 
 
 REVENUE_ROLLUP_REGION_NATION_SQL = """
-SELECT r.r_name, n.n_name, sum(o.o_totalprice) AS revenue, count(*) AS order_count
+SELECT r.r_name, n.n_name, coalesce(sum(o.o_totalprice), 0) AS revenue, count(*) AS order_count
 FROM orders o JOIN customer c ON c.c_custkey = o.o_custkey JOIN nation n ON n.n_nationkey = c.c_nationkey
 JOIN region r ON r.r_regionkey = n.n_regionkey
 GROUP BY ROLLUP (r.r_name, n.n_name)

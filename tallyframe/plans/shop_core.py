@@ -40,24 +40,29 @@ def counts_toward_revenue(status: Column) -> Column:
             & F.col("unit_price").isNotNull())
 
 
+def sold_lines(t: Tables) -> DataFrame:
+    """Distinct lines that count toward revenue if their product is known, with clean ``item_status`` and ``revenue``."""
+    # Copies of a line are identical, so filtering before de-duplication gives
+    # the same lines; it lets the quantity and price tests reach the Parquet
+    # scan and keeps cancelled lines out of the shuffle.
+    return (t.order_lines.where((F.col("quantity") >= 1) & F.col("unit_price").isNotNull())
+            .withColumn("item_status", clean_code("item_status"))
+            .where(F.col("item_status") != F.lit(CANCELLED))
+            .dropDuplicates(["order_line_id"]).withColumn("revenue", line_value()))
+
+
 def counted_lines(t: Tables, product_cols: tuple[str, ...] = ()) -> DataFrame:
     """Distinct counted lines with clean ``item_status`` and ``revenue``.
 
     The catalogue join is an inner join on ``product_id`` that also brings
     ``product_cols`` (prefixed ``product_``); adaptive execution broadcasts the
-    catalogue when its measured size allows and otherwise sort-merges, with
-    skewed product partitions split.
+    catalogue when its measured size allows and otherwise sort-merges. Totals
+    per product should sum ``sold_lines`` before they join the catalogue: a
+    grouping on the join key keeps adaptive execution from splitting a hot product.
     """
     products = t.products.select(
         "product_id", *[F.col(c).alias(f"product_{c}") for c in product_cols])
-    # Copies of a line are identical, so filtering before de-duplication gives
-    # the same lines; it lets the quantity and price tests reach the Parquet
-    # scan and keeps cancelled lines out of the shuffle.
-    lines = (t.order_lines.where((F.col("quantity") >= 1) & F.col("unit_price").isNotNull())
-             .withColumn("item_status", clean_code("item_status"))
-             .where(F.col("item_status") != F.lit(CANCELLED))
-             .dropDuplicates(["order_line_id"]))
-    return lines.join(products, "product_id").withColumn("revenue", line_value())
+    return sold_lines(t).join(products, "product_id")
 
 
 def line_seller(line_seller_col: str = "seller_id",

@@ -87,7 +87,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_course_dataset(spark: SparkSession, folder: str, dataset: str) -> dict[str, DataFrame]:
-    """Every table of ``dataset`` found in ``folder`` (``.sql`` dumps or ``.parquet``), typed."""
+    """Every table of ``dataset`` from ``folder`` (``.sql`` dumps or ``.parquet``), typed; a missing table is an error."""
     tables = {}
     for name, schema in COURSE_SCHEMAS[dataset].items():
         dump = os.path.join(folder, f"{name}.sql")
@@ -96,4 +96,6 @@ def read_course_dataset(spark: SparkSession, folder: str, dataset: str) -> dict[
             tables[name] = read_row_dump(spark, dump, schema)
         elif _exists(spark, parquet):
             tables[name] = spark.read.schema(schema).parquet(parquet)
+        else:
+            raise FileNotFoundError(f"{dataset} table {name}: neither {dump} nor {parquet} exists")
     return tables

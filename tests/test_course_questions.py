@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tallyframe.plans import course_questions as cq
-from tallyframe.sources.course import read_course_dataset
+from tallyframe.sources.course import COURSE_SCHEMAS, read_course_dataset
 from tests.oracle import compare
 
 
@@ -120,3 +120,8 @@ def test_watch_time_against_mean_per_viewing(course):
     assert got == [1, 2]
     # The mean per watching user is 70, so only user 1 is above it.
     assert [r.user_id for r in cq.users_above_mean_watch_time(video).collect()] == [1]
+
+
+def test_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_course_dataset(spark, str(tmp_path), next(iter(COURSE_SCHEMAS)))
