@@ -44,10 +44,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of words."""
-    rows = _numbered(docs)
-    mix = mix_documents(rows.select(F.col("row").alias("doc_id"), "document.text", "document.source"))
-    copies = stored(mix.where("copies > 0").select(F.col("doc_id").alias("row"), "copies"), "copies")
-    return rows.join(copies, "row").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    return mix_documents(docs)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

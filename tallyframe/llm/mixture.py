@@ -4,11 +4,14 @@ Every document gets a rate, the number of times the mix should hold it. Among
 all rates that meet the word target of each source, the chosen ones stay
 closest in relative entropy to taking every word once. Their convex dual has
 one variable per source; Newton steps on it are aggregations over the corpus
-statistics. The rates, exponentials of the dual, are rounded into whole copies.
+statistics. The rates, exponentials of the dual, are rounded into whole copies
+by a rule on a hash of the document, so no document is moved or stored for it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tallyframe.operators.ordering import global_positions
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
+BUCKETS = 1024  # of document hashes; a rule rounds to within this part of a size class
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -57,44 +61,57 @@ def balanced_rates(sources: DataFrame, tolerance: float = 1e-9, max_steps: int =
     return state.withColumn("rate", F.least(F.exp("dual"), F.lit(float(MOST_COPIES)))).drop("step", "dual", "weight")
 
 
-def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """How many ``copies`` of each document a mix takes to meet its source's target.
-
-    ``documents`` has ``doc_id``, ``text`` and ``source``; the result adds no other
-    input column but ``row``, a number that tells repeated rows apart. ``size`` is
-    the text's words (null: none). Copies of documents of like size are spread
-    evenly within a source, which leaves an error below the largest document; the
-    source's smallest documents then gain or lose one copy to make up for it. An
-    empty table gives an empty result.
+def _rounding_rule(words: pd.DataFrame) -> pd.DataFrame:
+    """The levels of one source: per size class its copies in parts of ``BUCKETS``.
+
+    Large documents are settled first. What rounding them leaves over or short goes
+    to the next smaller class, so the smallest documents make the words meet the target.
+    """
+    levels, owed = [0] * 64, 0.0
+    for size_class, of_class in sorted(words.groupby("size_class"), key=lambda g: -g[0]):
+        sums = np.zeros(BUCKETS)
+        sums[of_class["bucket"]] = of_class["words"]
+        total = sums.sum()
+        wanted = min(max(0.0, total * words["rate"].iloc[0] + owed), MOST_COPIES * total)
+        whole = int(wanted // total) if total else 0
+        reached = np.concatenate(([0.0], np.cumsum(sums)))
+        part = int(np.abs(reached - (wanted - whole * total)).argmin())
+        levels[size_class] = whole * BUCKETS + part
+        owed += total * (words["rate"].iloc[0] - whole) - reached[part]
+    return words[["source", "source_size", "target"]].head(1).assign(levels=[levels])
+
+
+def with_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """Each ``document``, a struct of the input's columns, and the ``copies`` that a mix takes of it.
+
+    ``documents`` has ``doc_id``, ``text`` and ``source``. Also returned are ``size``,
+    the text's words (null: none), ``source_size`` and ``target``. Rows equal in id and
+    text get equally many copies. An empty table gives an empty result.
     """
-    sizes = stored(documents.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
-    sources = stored(balanced_rates(source_targets(sizes, weights)), "rates")
-    known = sizes.join(sources.withColumnRenamed("source", "_source"),
-                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    order = [F.col("place"), F.desc("size"), F.xxhash64("doc_id"), F.col("row")]
-    placed = global_positions(known, order, "at")
-    starts = stored(placed.groupBy("place").agg(F.min("at").alias("first")), "starts")
-    upto = (F.col("at") - F.col("first") + 1) * F.col("rate")
-    even = stored(placed.join(starts, "place").withColumn(
-        "copies", F.floor(upto + 0.5) - F.floor(upto - F.col("rate") + 0.5)).drop("at", "first"), "even-copies")
-
-    gaps = stored(even.groupBy("place").agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")), "gaps")
-    sign = F.signum("gap")
-    free = F.when(F.col("gap") > 0, F.col("copies") < MOST_COPIES).otherwise(F.col("copies") > 0)
-    movable = even.join(gaps, "place").withColumn("moved", F.when(free, F.col("size")).otherwise(0))
-    smallest = [F.col("place"), F.col("size"), F.xxhash64("doc_id"), F.col("row")]
-    summed = stored(global_positions(movable, smallest, "at", {"upto": "moved"}), "adjustable")
-    starts = stored(summed.groupBy("place").agg(F.min(F.col("upto") - F.col("moved")).alias("before")), "offsets")
-    change = F.when((F.col("moved") > 0) & (F.col("upto") - F.col("before") <= F.abs("gap")), sign).otherwise(0)
-    return summed.join(starts, "place").select(
-        "doc_id", "row", "source", "size", "source_size", "target", (F.col("copies") + change).cast("int").alias("copies"))
+    sized = documents.select(
+        F.struct(*documents.columns).alias("document"), F.col("source").cast("string").alias("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+    size_class = F.length(F.bin("size"))
+    words = stored(sized.groupBy("source", size_class.alias("size_class"), "bucket").agg(F.sum("size").alias("words")), "words")
+    sources = balanced_rates(source_targets(words.withColumnRenamed("words", "size"), weights))
+    # A source has at most 64 size classes of BUCKETS sums each, however many documents it holds.
+    rules = stored(words.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+                   .select("source", "size_class", "bucket", "words", "source_size", "target", "rate")
+                   .groupBy("source").applyInPandas(_rounding_rule, "source string, source_size long, target double, levels array<int>"),
+                   "rounding-rules").withColumnRenamed("source", "_source")
+    copies = F.floor((F.get("levels", size_class) + BUCKETS - 1 - F.col("bucket")) / BUCKETS).cast("int")
+    return sized.join(rules, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "document", "size", "source_size", "target", copies.alias("copies"))
+
+
+def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """The mix itself: every document as often as its source's target asks, with the input's columns."""
+    taken = with_copies(documents, weights).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix with source weights 5, 2, 1 takes of every document."""
-    mixed = mix_documents(corpus_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("copies") * F.col("size")).alias("taken"), "copies")
+    return with_copies(corpus_table(spark, folder, "documents").select("doc_id", "text", "source")).select(
+        "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallyframe.llm.mixture import document_mix, mix_documents
+from tallyframe.llm.mixture import document_mix, mix_documents, with_copies
 from tallyframe.llm.storage import corpus_table
 
 
@@ -41,9 +41,28 @@ def test_mix_meets_targets_and_reruns_agree(spark, folder):
     assert sorted(rows) == sorted(document_mix(spark, folder).collect())
 
 
+def test_one_long_document_is_made_up_for_by_short_ones(spark):
+    rows = [(0, "long " * 5000, "a")] + [(i, "short text", "a") for i in range(1, 5001)] + [(i, "x y z", "b") for i in range(5001, 9001)]
+    taken = defaultdict(int)
+    for r in with_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[r.document.source, r.target] += r.copies * r["size"]
+    assert len(taken) == 2
+    for (_, target), words in taken.items():
+        assert words == pytest.approx(target, rel=0.001)
+
+
+def test_mix_repeats_whole_documents(spark, odd_documents, no_documents):
+    copies = {tuple(r.document): r.copies for r in with_copies(odd_documents).collect()}
+    mixed = [tuple(r) for r in mix_documents(odd_documents).collect()]
+    given = [tuple(r) for r in odd_documents.collect()]
+    assert {r: mixed.count(r) for r in given} == {r: copies[r] * given.count(r) for r in given}
+    assert mix_documents(no_documents).columns == no_documents.columns
+    assert mix_documents(no_documents).collect() == []
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
-    rows = mix_documents(odd_documents).collect()
+    rows = with_copies(odd_documents).collect()
     assert len(rows) == odd_documents.count()
     assert all(0 <= r.copies <= 3 for r in rows)
-    assert {r["size"] for r in rows if r.doc_id in (2, 3)} == {0}
-    assert mix_documents(no_documents).collect() == []
+    assert {r["size"] for r in rows if r.document.doc_id in (2, 3)} == {0}
+    assert with_copies(no_documents).collect() == []
