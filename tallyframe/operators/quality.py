@@ -20,22 +20,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values held by two or more rows, with how many distinct rows they hold.
 
-    Rows are counted per key first, shuffling only the key (combined
-    map-side). Only rows whose key repeats, usually a small share, are then
-    joined back and reduced to distinct full rows (nulls equal to nulls), so
-    the full-row shuffle covers the repeats alone; a key held by a large
-    share of the rows still collapses in every task before it moves.
+    One scan: rows are counted per key and content first, which combines
+    map-side, so copies of a row collapse in every task before they move and
+    different rows of one key spread over all tasks. Contents are told apart by
+    a SHA-256 of all columns, nulls equal to nulls, so no full row is shuffled.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
-    repeated = keyed.join(counts.select(key), key, "left_semi")
-    distinct = (repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
-    return counts.join(distinct, key).select(
-        F.lit(table).alias("table_name"),
-        F.col(key).cast("long").alias("key_value"),
-        F.col("row_count").cast("long"),
-        F.col("distinct_rows").cast("long"))
+    content = F.sha2(F.to_json(F.struct(*df.columns)), 256)
+    counts = (df.where(F.col(key).isNotNull())
+              .groupBy(F.col(key).cast("long").alias("key_value"), content.alias("_content")).agg(F.count(F.lit(1)).alias("_copies"))
+              .groupBy("key_value").agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))
+    return counts.where("row_count > 1").select(F.lit(table).alias("table_name"), "key_value", "row_count", "distinct_rows")
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:

@@ -431,6 +431,78 @@ FROM ql JOIN pr USING (root_id) GROUP BY ql.root_id, ql.reason, pr.category_line
 """
 
 
+def seller_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: lines sold, lines with a return request and the share of requests rejected.
+
+    A line without a seller belongs to its product's. Lines are summed per product
+    and seller before the catalogue join, so a hot product is a few rows there.
+    """
+    t = Tables(spark, root)
+    requests = (t.return_requests.dropDuplicates(["return_id"])
+                .select("order_line_id", clean_code("status").alias("status"))
+                .groupBy("order_line_id").agg(F.count(F.lit(1)).alias("requests"),
+                                              F.count_if(F.col("status") == RETURN_REJECTED).alias("rejected")))
+    lines = (t.order_lines.select("order_line_id", "product_id", "seller_id", clean_code("item_status").alias("item_status"))
+             .where(F.col("item_status") != CANCELLED).dropDuplicates(["order_line_id"]))
+    sums = (lines.join(requests, "order_line_id", "left").groupBy("product_id", "seller_id")
+            .agg(F.count(F.lit(1)).alias("sold"), F.count("requests").alias("returned"),
+                 F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected")))
+    products = t.products.select("product_id", F.col("seller_id").alias("product_seller_id"))
+    per_seller = (sums.join(products, "product_id", "left").withColumn("seller_id", line_seller())
+                  .where(F.col("seller_id").isNotNull()).groupBy("seller_id")
+                  .agg(F.sum("sold").alias("sold_lines"), F.sum("returned").alias("returned_lines"),
+                       F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), F.sum("rejected").alias("rejected")))
+    return per_seller.select(
+        "seller_id", "sold_lines", "returned_lines", (F.col("returned_lines") / F.col("sold_lines")).alias("return_rate"),
+        "requests", F.when(F.col("requests") > 0, F.col("rejected") / F.col("requests")).alias("rejected_share"))
+
+
+SELLER_RETURN_RATE_SQL = """
+WITH l AS (SELECT DISTINCT l.order_line_id, coalesce(l.seller_id, p.seller_id) AS seller_id
+           FROM order_lines l LEFT JOIN products p USING (product_id)
+           WHERE nfc_normalize(trim(l.item_status)) <> '취소'),
+q AS (SELECT DISTINCT return_id, order_line_id, nfc_normalize(trim(status)) AS status FROM return_requests)
+SELECT l.seller_id, count(DISTINCT l.order_line_id) AS sold_lines, count(DISTINCT q.order_line_id) AS returned_lines,
+       count(DISTINCT q.order_line_id)::DOUBLE / count(DISTINCT l.order_line_id) AS return_rate,
+       count(q.return_id) AS requests,
+       count(*) FILTER (WHERE q.status = '반려')::DOUBLE / nullif(count(q.return_id), 0) AS rejected_share
+FROM l LEFT JOIN q USING (order_line_id) WHERE l.seller_id IS NOT NULL GROUP BY 1
+"""
+
+
+def price_realisation_by_root_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per root category: what counted lines sold for against their list price, before and after discounts.
+
+    Lines whose category leads to no root form the row with a null category.
+    """
+    t = Tables(spark, root)
+    sums = sold_lines(t).groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"), F.sum("revenue").alias("net"),
+        F.sum(F.col("quantity").cast("long") * F.col("unit_price")).alias("sold"))
+    roots = walk_to_root(t.categories, "category_id", "parent_id", "name").select("category_id", "root_id")
+    per_root = (sums.join(t.products.select("product_id", "category_id", "list_price"), "product_id")
+                .join(roots, "category_id", "left").groupBy("root_id")
+                .agg(F.sum(F.col("units") * F.col("list_price")).alias("list_value"),
+                     F.sum("sold").alias("sold_value"), F.sum("net").alias("net_value")))
+    listed = F.nullif(F.col("list_value"), F.lit(0))
+    return per_root.select(
+        F.col("root_id").alias("category_id"), "list_value", "sold_value", "net_value",
+        (F.col("sold_value") / listed).alias("price_realisation"), (F.col("net_value") / listed).alias("net_realisation"))
+
+
+PRICE_REALISATION_BY_ROOT_CATEGORY_SQL = f"""
+WITH {SQL_COUNTED_LINES},
+paths AS ({CATEGORY_PATHS_SQL}),
+sums AS (
+  SELECT r.root_id AS category_id, sum(c.quantity::BIGINT * p.list_price)::BIGINT AS list_value,
+         sum(c.quantity::BIGINT * c.unit_price)::BIGINT AS sold_value, sum(c.revenue)::BIGINT AS net_value
+  FROM counted c JOIN products p USING (product_id) LEFT JOIN paths r ON r.category_id = p.category_id GROUP BY 1)
+SELECT *, sold_value::DOUBLE / nullif(list_value, 0) AS price_realisation,
+       net_value::DOUBLE / nullif(list_value, 0) AS net_realisation
+FROM sums
+"""
+
+
 def enrich_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every distinct order line widened with order, product, root and seller."""
     t = Tables(spark, root)

@@ -227,3 +227,21 @@ def test_lines_under_a_broken_category_have_no_root(spark, table_dir):
     enriched = {r.order_line_id: r.root_id for r in
                 products.enrich_order_lines(spark, table_dir.folder, table_dir.folder + "/wide").collect()}
     assert enriched == {1: 1, 2: None}
+
+
+def test_seller_return_rate_by_hand(spark, table_dir):
+    lines = [_line(1, 1, 1, 1, 100), _line(1, 1, 1, 1, 100), _line(2, 1, 2, 1, 100, status=" 반품 "), _line(3, 1, 2, 0, 100, seller=7),
+             _line(4, 1, 1, 1, 100, status=NFD_CANCELLED), _line(5, 1, 99, 1, 100)]
+    _base_shop(table_dir, [_order(1)], lines, [_product(1, seller=1), _product(2, seller=2)])
+    # Line 2 has two requests, one of them stored twice; line 4 is cancelled.
+    requests = [(1, 2, "반려 "), (1, 2, "반려 "), (2, 2, "완료"), (3, 4, "완료")]
+    _shop(table_dir, "return_requests", [(i, line, "불량", T0, 100, status) for i, line, status in requests])
+    assert sorted(map(tuple, products.seller_return_rate(spark, table_dir.folder).collect())) == [
+        (1, 1, 0, 0.0, 0, None), (2, 1, 1, 1.0, 2, 0.5), (7, 1, 0, 0.0, 0, None)]
+
+
+def test_orders_before_signup_counts_calendar_days(spark, table_dir):
+    _base_shop(table_dir, [_order(1), _order(1), _order(2, customer=2), _order(3, customer=9)], [_line(1, 1, 1, 1, 100)])
+    _shop(table_dir, "customers", [(i, f"u{i}@x.test", "M", 1990, day, "검색", "app", "일반", "서울")
+                               for i, day in ((1, dt.date(2024, 3, 2)), (2, dt.date(2024, 3, 1)))])
+    assert [(r.order_id, r.days_early) for r in orders.orders_before_signup(spark, table_dir.folder).collect()] == [(1, 1)]
