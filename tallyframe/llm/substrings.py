@@ -127,8 +127,10 @@ def repeated_words(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     found = stored(_all_stretches(rows, window), "stretches")
     # Equal windows share their shard, so shards of a single document have nothing to compare.
-    shared = found.groupBy("shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    places = stored(found.join(shared.select("shard"), "shard"), "shared-stretches")
+    # They are written first: a sum beside the join would keep adaptive execution from splitting a hot shard.
+    shared = stored(found.groupBy("shard").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").select("shard"), "shared-shards")
+    places = stored(found.join(shared, "shard"), "shared-stretches")
     classes = stored(places.groupBy("shard", "content").agg(
         F.min(F.struct("doc_id", "row", "start", "n")).alias("first"), F.max("doc_id").alias("last")), "contents")
     copied = classes.where(F.col("last") > F.col("first.doc_id")).select("shard", "content", F.col("first.doc_id").alias("first"))
