@@ -23,7 +23,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "generalise", "remove")
 GENERALISE, REMOVE = 0.9, 0.97  # disclosure from 0 (none) to 1 (the word implies the value)
-MIN_CONTEXTS = 3  # different surroundings that a word must share with a value
+MIN_TEXTS = 3  # different texts in which a word must stand near a value
 NEAR_WORDS, NEAR_CHARS = 5, 100
 _BLOCK = 512
 
@@ -86,24 +86,36 @@ def _surroundings(found: DataFrame) -> DataFrame:
             .select("row", F.lower(span["hit"]).alias("value"), F.array_distinct(near).alias("near")))
 
 
+def _copies(found: DataFrame) -> DataFrame:
+    """``row`` of every document whose text an earlier row holds, with ``copy`` true."""
+    known = stored(found.select("row", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), "text-digests")
+    shared = known.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(known.join(shared, "digest").where("row != first").select("row", F.lit(True).alias("copy")), "text-copies")
+
+
 def disclosing_words(found: DataFrame) -> DataFrame:
-    """``word`` and ``disclosure``, for words that give at least ``GENERALISE`` of a protected value's information."""
-    places = stored(_surroundings(found), "surroundings")
-    contexts = places.select("value", "near").distinct()
-    n = F.lit(float(max(2, found.count())))
+    """``word`` and ``disclosure``, for words that give at least ``GENERALISE`` of a protected value's information.
+
+    All counts are of different texts, so copies of a document change nothing.
+    """
+    copies = _copies(found)
+    # An anti-join would be moved below the split into words and could shuffle whole texts.
+    once = lambda rows: rows.join(copies, "row", "left").where(F.col("copy").isNull()).drop("copy")
+    places = stored(once(_surroundings(found)), "surroundings")
+    n = F.lit(float(max(2, found.count() - copies.count())))
     information = F.greatest(F.log2(n / F.col("n_value")), F.lit(1.0))
-    disclosure = lambda n_word: 1 + F.log2(F.least(F.lit(1.0), F.col("both") / F.col(n_word))) / information
-    together = contexts.select("value", F.explode("near").alias("word")).groupBy("value", "word").agg(
-        F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    # Documents that have a word near any value are some of those that have it, so words
+    disclosure = lambda n_word: 1 + F.log2(F.col("both") / F.col(n_word)) / information
+    n_value = places.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
+    together = (places.select("row", "value", F.explode("near").alias("word")).distinct()
+                .groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_TEXTS))
+    # Texts that have a word near any value are some of those that have it, so words
     # that disclose too little even by this count need no count over the corpus.
     n_near = (places.select("row", F.explode("near").alias("word")).distinct()
               .groupBy("word").agg(F.count(F.lit(1)).alias("n_near")))
-    pairs = stored(together.join(contexts.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")), "value")
-                   .join(n_near, "word").where(disclosure("n_near") >= GENERALISE), "pairs")
+    pairs = stored(together.join(n_value, "value").join(n_near, "word").where(disclosure("n_near") >= GENERALISE), "pairs")
     candidates = stored(pairs.select("word").distinct(), "candidates")
-    n_word = (found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(candidates, "word")
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
+    held = found.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(candidates, "word")
+    n_word = once(held).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     return (pairs.join(n_word, "word").groupBy("word").agg(F.max(disclosure("n_word")).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE))
 
@@ -114,8 +126,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     All columns stay, but for earlier ones of these names. A span has ``start``
     and ``end`` (exclusive) in code points, ``kind``, a place in ``KINDS``, and the
     text ``hit``; spans are ordered by start, then kind. Disclosing words within
-    another span are left out. Null and empty texts have no spans; repeated rows
-    count as documents each, but as one surrounding of a value.
+    another span are left out. Null and empty texts have no spans; copies of a
+    text count once.
     """
     kept = F.struct(*[c for c in documents.columns if c not in ("base", "spans")]).alias("document")
     rows = documents.select(kept, F.col("text").alias("text"), F.monotonically_increasing_id().alias("row"))

@@ -70,3 +70,16 @@ def test_disclosing_words(spark, odd_documents, no_documents):
     odd = find_personal_data(odd_documents.withColumn("spans", F.lit(1)))
     assert odd.count() == odd_documents.count() and odd.where("size(spans) > 0").count() == 0
     assert find_personal_data(no_documents).collect() == []
+
+
+def test_disclosing_words_in_one_footer_and_in_copies(spark):
+    # Made-up people: one stands in the same footer of different texts, one in four texts that were copied.
+    footer = [f"Report {name} on the harbour. Questions go to Okonjo, tidewater@example.org" for name in ("one", "two", "three", "four", "five")]
+    copied = [f"{start} Marlowe quiet.harbour@example.org" for start in ("Letters reach", "Please ask", "Only", "Yesterday came")]
+    plain = [f"Questions go to the harbour, letters reach it only on weekdays, please ask {'x' * i}" for i in range(1, 200)]
+    texts = [*footer, *copied * 50, *plain]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.clean for r in find_personal_data(documents).select("doc_id", sanitised_text().alias("clean")).collect()}
+    assert len(rows) == len(texts)
+    assert not any("Okonjo" in rows[i] for i in range(5)) and not any("Marlowe" in text for text in rows.values())
+    assert all(rows[i] == texts[i] for i in range(len(texts) - len(plain), len(texts)))
