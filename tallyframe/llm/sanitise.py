@@ -75,13 +75,19 @@ def _spans(rows: DataFrame, name: str, pattern: Column, kind: Column | str) -> D
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) > 2)
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != "")
+
+
+def _nearest(words: Column) -> Column:
+    """The first ``NEAR_WORDS`` words of three letters or more, and as many shorter ones, so that neither crowd out the others."""
+    return F.concat(F.slice(F.filter(words, lambda word: F.length(word) > 2), 1, NEAR_WORDS),
+                    F.slice(F.filter(words, lambda word: F.length(word) <= 2), 1, NEAR_WORDS))
 
 
 def _surroundings(found: DataFrame) -> DataFrame:
     """Each place of a protected value: its document's ``row``, the ``value`` and the words ``near`` it."""
     span = F.col("span")
-    near = F.concat(F.slice(F.reverse(_words(span["near"]["before"])), 1, NEAR_WORDS), F.slice(_words(span["near"]["after"]), 1, NEAR_WORDS))
+    near = F.concat(_nearest(F.reverse(_words(span["near"]["before"]))), _nearest(_words(span["near"]["after"])))
     return (found.where(F.size("base") > 0).select("row", F.explode("base").alias("span"))
             .select("row", F.lower(span["hit"]).alias("value"), F.array_distinct(near).alias("near")))
 

@@ -83,3 +83,16 @@ def test_disclosing_words_in_one_footer_and_in_copies(spark):
     assert len(rows) == len(texts)
     assert not any("Okonjo" in rows[i] for i in range(5)) and not any("Marlowe" in text for text in rows.values())
     assert all(rows[i] == texts[i] for i in range(len(texts) - len(plain), len(texts)))
+
+
+def test_short_names_disclose(spark):
+    # Made-up people with names of one to two letters; common short words stay.
+    hints = ["Letters for {} go to {} on weekdays", "Please ask {} at {} about it", "Only {}, at {}, has it", "It is {} who wrote from {} again"]
+    people = [("Ng", "quiet.harbour@example.org"), ("김", "tidewater@example.org"), ("李明", "+44 20 7183 8750")]
+    plain = [f"It is on weekdays at {i} that letters go to us, please ask about it again" for i in range(200)]
+    texts = [hint.format(*person) for person in people for hint in hints] + plain
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.clean for r in find_personal_data(documents).select("doc_id", sanitised_text().alias("clean")).collect()}
+    assert not any(name in text for name, _ in people for text in rows.values())
+    assert rows[0] == "Letters for  go to [EMAIL] on weekdays"
+    assert all(rows[i] == texts[i] for i in range(len(hints) * len(people), len(texts)))
