@@ -22,6 +22,7 @@ from tallyframe.llm.storage import corpus_table, new_folder, stored
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+START = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
 END = b"\r\n\r\n"
 # Spark's text writer puts a separator after each row. An empty gzip member is one
 # that leaves the file a valid sequence of members.
@@ -67,7 +68,7 @@ class Salvage:
 def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     """The record that starts at ``at`` and where it ends; ValueError if it fails a check."""
     version = VERSION.match(data, at)
-    head_end = data.find(END, at)
+    head_end = data.find(END, at) if version else -1
     if not version or head_end < 0:
         raise ValueError("no record head")
     headers = {}
@@ -90,46 +91,43 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, body, stop + len(END)
 
 
-def _salvage_records(data: bytes, found: Salvage, offset: int | None = None, span: tuple[int, int] = (0, 0)) -> None:
-    """Add the records of plain ``data``; gaps are its own bytes, or ``span`` if it was compressed."""
+def _salvage_member(data: bytes, found: Salvage, span: tuple[int, int]) -> None:
+    """Add the records in ``data``, the content of the member at ``span``."""
     at = 0
     while at < len(data):
         try:
             headers, body, at = _parse(data, at)
             found.records.append((headers, body))
         except ValueError as error:
+            found.gaps.append((*span, str(error)))
             following = VERSION.search(data, at + 1)
-            after = following.start() if following else len(data)
-            found.gaps.append((offset + at, offset + after, str(error)) if offset is not None else (*span, str(error)))
-            at = after
+            at = following.start() if following else len(data)
 
 
 def salvage(data: bytes) -> Salvage:
-    """Read an archive of plain records or gzip members, however damaged."""
+    """Read an archive of plain records, gzip members or both, however damaged."""
     found, at = Salvage(), 0
     while at < len(data):
-        member = data.find(MEMBER, at)
-        if member != at:
-            # Plain records up to the next member that really unpacks.
-            while member >= 0 and not _unpacks(data, member):
-                member = data.find(MEMBER, member + 1)
-            stop = member if member >= 0 else len(data)
-            _salvage_records(data[at:stop], found, offset=at)
-            at = stop
-            continue
         try:
-            plain, stop = _unpack(data, at)
-            _salvage_records(plain, found, span=(at, stop))
-        except zlib.error as error:
-            stop = data.find(MEMBER, at + 1)
-            while stop >= 0 and not _unpacks(data, stop):
-                stop = data.find(MEMBER, stop + 1)
-            stop = stop if stop >= 0 else len(data)
+            if data.startswith(MEMBER, at):
+                plain, stop = _unpack(data, at)
+                _salvage_member(plain, found, (at, stop))
+            else:
+                headers, body, stop = _parse(data, at)
+                found.records.append((headers, body))
+        except (ValueError, zlib.error) as error:
+            stop = _next_start(data, at + 1)
             found.gaps.append((at, stop, str(error)))
         at = stop
     return found
 
 
+def _next_start(data: bytes, at: int) -> int:
+    """Where the first version line or valid member from ``at`` on starts, or the end."""
+    starts = (start.start() for start in START.finditer(data, at) if start[0] != MEMBER or _unpacks(data, start.start()))
+    return next(starts, len(data))
+
+
 def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
     """The content of the gzip member at ``at``, and where it ends."""
     unpacker, parts = zlib.decompressobj(31), []

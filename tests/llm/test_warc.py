@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tallyframe.llm.storage import corpus_table
-from tallyframe.llm.warc import archived_pages, gzip_member, read_archives, record, salvage, write_archives
+from tallyframe.llm.warc import EMPTY_MEMBER, archived_pages, gzip_member, read_archives, record, salvage, write_archives
 
 
 def plain_archive(pages):
@@ -64,3 +64,17 @@ def test_damage_costs_only_the_damaged_records(packed):
     lost = {i for start, stop, _ in found.gaps for i in range(8) if start <= starts[i] < stop}
     assert lost == {1, 4, 5, 7} and max(stop for _, stop, _ in found.gaps) == len(data)
     assert salvage(b"") .records == [] and salvage(b"no archive").gaps == [(0, 10, "no record head")]
+
+
+def test_plain_records_beside_gzip_members():
+    # Made-up payloads that hold gzip members, and damage made up for the test.
+    inner = gzip_member(record(99, None, b"inside a payload"))
+    payloads = [b"before " + EMPTY_MEMBER + b" after", b"before " + inner + b" after", b"plain"]
+    parts = [record(i, None, payload) for i, payload in enumerate(payloads)]
+    found = salvage(b"".join(parts))
+    assert [body for _, body in found.records] == payloads and found.gaps == []
+    hurt = bytearray(gzip_member(record(7, None, b"damaged" * 50)))
+    hurt[len(hurt) // 2:len(hurt) // 2 + 4] = b"\xff\x00\xff\x00"
+    found = salvage(bytes(hurt) + b"".join(parts) + gzip_member(record(8, None, b"last")))
+    assert [body for _, body in found.records] == [*payloads, b"last"]
+    assert [gap[:2] for gap in found.gaps] == [(0, len(hurt))]
