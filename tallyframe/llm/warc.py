@@ -11,7 +11,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,6 +24,10 @@ MEMBER = b"\x1f\x8b\x08"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 START = re.compile(VERSION.pattern + b"|" + re.escape(MEMBER))
 END = b"\r\n\r\n"
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:[^\n]*chunked")
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[^\r\n]*\r\n")
 # Spark's text writer puts a separator after each row. An empty gzip member is one
 # that leaves the file a valid sequence of members.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
@@ -65,6 +69,37 @@ class Salvage:
     gaps: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+def _fits(digest: str, contents: Iterable[bytes]) -> bool:
+    """Whether ``digest``, in base 32 or 16, is of one of ``contents``; true if its form is unknown."""
+    label, _, value = digest.partition(":")
+    algorithm, value = label.strip().lower().replace("-", ""), value.strip().rstrip("=").upper()
+    if algorithm not in DIGESTS:
+        return True
+    for content in contents:
+        computed = hashlib.new(algorithm, content).digest()
+        forms = (base64.b32encode(computed).decode().rstrip("="), computed.hex().upper())
+        if value in forms or len(value) not in map(len, forms):
+            return True
+    return False
+
+
+def _payloads(headers: dict[str, str], block: bytes) -> Iterator[bytes]:
+    """What the payload digest may be of: for http the body, as sent or with its chunks joined; else the block."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        yield block
+        return
+    head_end = HTTP_HEAD_END.search(block)
+    body = block[head_end.end():] if head_end else b""
+    yield body
+    if head_end and CHUNKED.search(block, 0, head_end.end()):
+        parts, at = [], 0
+        while (size := CHUNK.match(body, at)) and int(size[1], 16):
+            at = size.end() + int(size[1], 16)
+            parts.append(body[size.end():at])
+            at += 2  # the line end after a chunk
+        yield b"".join(parts)
+
+
 def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     """The record that starts at ``at`` and where it ends; ValueError if it fails a check."""
     version = VERSION.match(data, at)
@@ -84,9 +119,11 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     stop = start + int(length)
     if data[stop:stop + len(END)] != END:
         raise ValueError("record does not end where it says")
-    body, digest = data[start:stop], headers.get("warc-payload-digest", "")
-    whole = headers.get("warc-type") not in ("revisit",) and "http" not in headers.get("content-type", "")
-    if whole and digest.startswith("sha1:") and digest[5:] != sha1_base32(body):
+    body = data[start:stop]
+    if not _fits(headers.get("warc-block-digest", ""), [body]):
+        raise ValueError("block digest differs")
+    # A revisit names the digest of a payload that another record holds.
+    if headers.get("warc-type") != "revisit" and not _fits(headers.get("warc-payload-digest", ""), _payloads(headers, body)):
         raise ValueError("payload digest differs")
     return headers, body, stop + len(END)
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tallyframe.llm.storage import corpus_table
-from tallyframe.llm.warc import EMPTY_MEMBER, archived_pages, gzip_member, read_archives, record, salvage, write_archives
+from tallyframe.llm.warc import EMPTY_MEMBER, archived_pages, gzip_member, read_archives, record, salvage, sha1_base32, write_archives
 
 
 def plain_archive(pages):
@@ -78,3 +78,26 @@ def test_plain_records_beside_gzip_members():
     found = salvage(bytes(hurt) + b"".join(parts) + gzip_member(record(8, None, b"last")))
     assert [body for _, body in found.records] == [*payloads, b"last"]
     assert [gap[:2] for gap in found.gaps] == [(0, len(hurt))]
+
+
+def http_record(content, **digests):
+    names = {"payload": "WARC-Payload-Digest", "block": "WARC-Block-Digest"}
+    head = "".join(f"{names[name]}: {digest}\r\n" for name, digest in digests.items())
+    return (f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\n{head}"
+            f"Content-Length: {len(content)}\r\n\r\n").encode() + content + b"\r\n\r\n"
+
+
+def test_digests_of_http_records():
+    # Made-up responses; the damage keeps their length.
+    page, head = b"<p>page</p>" * 9, b"HTTP/1.1 200 OK\r\nServer: x\r\n"
+    sent = head + b"\r\n" + page
+    chunked = head + b"Transfer-Encoding: chunked\r\n\r\n" + b"b\r\n" + page[:11] + b"\r\n58;x=y\r\n" + page[11:] + b"\r\n0\r\n\r\n"
+    sha1 = "sha1:" + sha1_base32(page)
+    good = [http_record(sent, payload=sha1), http_record(chunked, payload=sha1), http_record(sent, payload="sha1:" + hashlib.sha1(page).hexdigest()),
+            http_record(chunked, payload="sha1:" + sha1_base32(chunked.partition(b"\r\n\r\n")[2])), http_record(sent, payload="other:1"),
+            http_record(sent, block="sha256:" + hashlib.sha256(sent).hexdigest()), http_record(sent)]
+    found = salvage(b"".join(good))
+    assert len(found.records) == len(good) and found.gaps == []
+    for whole in good[:4]:
+        assert [reason for *_, reason in salvage(whole.replace(b"<p>page", b"<p>pagf", 1)).gaps] == ["payload digest differs"]
+    assert [reason for *_, reason in salvage(good[5].replace(b"Server: x", b"Server: y")).gaps] == ["block digest differs"]
