@@ -24,9 +24,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; texts in no language go."""
-    found = identify_languages(docs, LanguageModel(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Set ``lang`` to the language found in the text; texts without a letter go.
+
+    If no document has a ``lang`` to learn from, it stays as it is.
+    """
+    found = identify_languages(docs, LanguageModel(docs)).where(F.col("text").rlike(r"\p{L}"))
+    lang = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallyframe.llm.storage import corpus_table
 
@@ -27,3 +29,9 @@ def test_odd_documents(spark, odd_documents, no_documents, data_root):
             result = stage(spark, docs, folder)
             docs = spark.createDataFrame(result.toArrow(), result.schema)
         assert (docs.count() > 0) == (n > 0)
+
+
+def test_documents_without_any_language_label_stay(spark, odd_documents):
+    docs = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 1, 5, 6, 8] and {r.lang for r in kept} == {None}
