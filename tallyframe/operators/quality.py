@@ -25,7 +25,9 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     different rows of one key spread over all tasks. Contents are told apart by
     a SHA-256 of all columns, nulls equal to nulls, so no full row is shuffled.
     """
-    content = F.sha2(F.to_json(F.struct(*df.columns)), 256)
+    # JSON holds times to the millisecond unless told otherwise.
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    content = F.sha2(F.to_json(F.struct(*df.columns), times), 256)
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).cast("long").alias("key_value"), content.alias("_content")).agg(F.count(F.lit(1)).alias("_copies"))
               .groupBy("key_value").agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))

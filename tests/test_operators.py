@@ -40,6 +40,14 @@ def test_duplicate_keys_tell_copies_from_conflicts(spark):
     assert got == [(1, 2, 1), (2, 3, 3)]
 
 
+def test_duplicate_keys_tell_microseconds_apart(spark):
+    times = [(1, "2024-05-01 10:00:00.000001"), (1, "2024-05-01 10:00:00.000002"), (2, "2024-05-01 10:00:00"), (2, "2024-05-01 10:00:00")]
+    for kind in ("timestamp", "timestamp_ntz"):
+        df = spark.createDataFrame(times, "k long, at string").withColumn("at", F.col("at").cast(kind))
+        got = sorted((r.key_value, r.row_count, r.distinct_rows) for r in duplicate_keys(df, "t", "k").collect())
+        assert got == [(1, 2, 2), (2, 2, 1)]
+
+
 def test_orphans_ignore_null_keys(spark):
     child = spark.createDataFrame([(1,), (1,), (5,), (None,), (6,)], "fk long")
     parent = spark.createDataFrame([(1,), (2,)], "pk long")
