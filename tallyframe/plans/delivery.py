@@ -24,7 +24,7 @@ from tallyframe.sources.tables import Tables
 
 # Part of the current-shipments location: bump it when the reduction changes,
 # so a merge never folds the feed into a table built by other rules.
-CURRENT_LAYOUT = "v1"
+CURRENT_LAYOUT = "v2"
 
 SHIPMENT_COLUMNS = ["shipment_id", "order_id", "carrier", "region", "status", "shipped_at",
                     "delivered_at", "delay_days"]
@@ -41,22 +41,20 @@ def shipment_progress(status: Column) -> Column:
 def current_shipments(feed: DataFrame) -> DataFrame:
     """Reduce a shipment status feed to one row per shipment, furthest status first.
 
+    A delivery time counts only on a delivered row. Of rows equally far along the
+    greatest stands, by status, delivery time, time shipped, delay, order, carrier and region.
+
     The reduction is ``max`` over (progress, row), an associative and
     commutative aggregate that combines map-side: splitting the feed into
     batches, reordering it or applying it twice gives the same table, and a
     row can never move a shipment back to an earlier status.
     """
-    clean = feed.select(
-        "shipment_id", "order_id", "carrier", "region", clean_code("status").alias("status"),
-        "shipped_at", "delivered_at", "delay_days")
+    status = feed.withColumn("status", clean_code("status"))
+    clean = status.withColumn("delivered_at", F.when(F.col("status") == DELIVERED, F.col("delivered_at")))
+    compared = ["status", "delivered_at", "shipped_at", "delay_days", "order_id", "carrier", "region"]
     best = clean.groupBy("shipment_id").agg(
-        F.max(F.struct(shipment_progress(F.col("status")).alias("_progress"),
-                       *[F.col(c) for c in SHIPMENT_COLUMNS[1:]])).alias("_best"))
-    return best.select(
-        "shipment_id",
-        *[F.col(f"_best.{c}").alias(c) for c in SHIPMENT_COLUMNS[1:] if c != "delivered_at"],
-        F.when(F.col("_best.status") == DELIVERED, F.col("_best.delivered_at")).alias("delivered_at"),
-    ).select(*SHIPMENT_COLUMNS)
+        F.max(F.struct(shipment_progress(F.col("status")).alias("_progress"), *compared)).alias("_best"))
+    return best.select("shipment_id", "_best.*").select(*SHIPMENT_COLUMNS)
 
 
 def merge_shipment_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -75,13 +73,13 @@ def merge_shipment_updates(spark: SparkSession, root: str, out: str | None = Non
 
 
 MERGE_SHIPMENT_UPDATES_SQL = """
-WITH s AS (SELECT DISTINCT shipment_id, order_id, carrier, region, nfc_normalize(trim(status)) AS status,
-                  shipped_at, delivered_at, delay_days FROM shipments),
+WITH s AS (SELECT shipment_id, order_id, carrier, region, nfc_normalize(trim(status)) AS status, shipped_at,
+                  CASE WHEN nfc_normalize(trim(status)) = '배송완료' THEN delivered_at END AS delivered_at, delay_days FROM shipments),
 r AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY
-        CASE status WHEN '배송완료' THEN 3 WHEN '배송중' THEN 2 WHEN '배송준비' THEN 1 ELSE 0 END DESC) AS rn FROM s)
-SELECT shipment_id, order_id, carrier, region, status, shipped_at,
-       CASE WHEN status = '배송완료' THEN delivered_at END AS delivered_at, delay_days
-FROM r WHERE rn = 1
+        CASE status WHEN '배송완료' THEN 3 WHEN '배송중' THEN 2 WHEN '배송준비' THEN 1 ELSE 0 END DESC,
+        status DESC NULLS LAST, delivered_at DESC NULLS LAST, shipped_at DESC NULLS LAST, delay_days DESC NULLS LAST,
+        order_id DESC NULLS LAST, carrier DESC NULLS LAST, region DESC NULLS LAST) AS rn FROM s)
+SELECT shipment_id, order_id, carrier, region, status, shipped_at, delivered_at, delay_days FROM r WHERE rn = 1
 """
 
 

@@ -23,8 +23,10 @@ def _literal(v):
 
 def _dump(folder, table, rows):
     with open(os.path.join(folder, f"{table}.sql"), "w", encoding="utf-8") as f:
-        f.write(f"INSERT INTO {table} VALUES\n")
-        f.write(",\n".join("(" + ",".join(_literal(v) for v in row) + ")" for row in rows) + ";\n")
+        f.write(f"-- {table}\n")
+        if rows:
+            f.write(f"INSERT INTO {table} VALUES\n")
+            f.write(",\n".join("(" + ",".join(_literal(v) for v in row) + ")" for row in rows) + ";\n")
 
 
 D = dt.date(2024, 1, 1)
@@ -74,8 +76,8 @@ def course(spark):
     loaded = {}
     for dataset, tables in DATASETS.items():
         folder = tempfile.mkdtemp(prefix=f"course-{dataset}-")
-        for table, rows in tables.items():
-            _dump(folder, table, rows)
+        for table in COURSE_SCHEMAS[dataset]:
+            _dump(folder, table, tables.get(table, []))
         frames = read_course_dataset(spark, folder, dataset)
         con = duckdb.connect()
         for name, df in frames.items():
