@@ -19,6 +19,7 @@ from tallyframe.session import build_session
 
 JOB_MODULES = ("tallyframe.plans.orders", "tallyframe.plans.products", "tallyframe.plans.delivery",
                "tallyframe.plans.quality", "tallyframe.plans.questions", "tallyframe.plans.retail",
+               "tallyframe.plans.journeys", "tallyframe.plans.reports",
                "tallyframe.streaming.shop_streams")
 
 

@@ -111,12 +111,12 @@ def delivery_delay_by_carrier_region(spark: SparkSession, root: str) -> DataFram
         .alias("slow_share"))
 
 
-_SQL_CURRENT = f"""
+SQL_CURRENT_SHIPMENTS = f"""
 cur AS ({MERGE_SHIPMENT_UPDATES_SQL})
 """
 
 DELIVERY_DELAY_BY_CARRIER_REGION_SQL = f"""
-WITH {_SQL_CURRENT},
+WITH {SQL_CURRENT_SHIPMENTS},
 d AS (SELECT nfc_normalize(trim(carrier)) AS carrier, nfc_normalize(trim(region)) AS region, delay_days
       FROM cur WHERE status = '배송완료'),
 v AS (SELECT carrier, region, delay_days, count(*) AS n FROM d GROUP BY 1, 2, 3),
@@ -166,7 +166,7 @@ def rating_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 RATING_BY_DELIVERY_DELAY_SQL = f"""
-WITH {_SQL_CURRENT},
+WITH {SQL_CURRENT_SHIPMENTS},
 rv AS (SELECT DISTINCT review_id, order_line_id, rating FROM reviews WHERE rating BETWEEN 1 AND 5),
 l AS (SELECT DISTINCT order_line_id, order_id FROM order_lines)
 SELECT c.delay_days, count(*) AS reviews, avg(rv.rating) AS mean_rating,
@@ -291,7 +291,7 @@ def carrier_on_time_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 CARRIER_ON_TIME_RATE_BY_MONTH_SQL = f"""
-WITH {_SQL_CURRENT},
+WITH {SQL_CURRENT_SHIPMENTS},
 d AS (SELECT nfc_normalize(trim(carrier)) AS carrier, delay_days, date_trunc('month', shipped_at)::DATE AS month
       FROM cur WHERE status = '배송완료'),
 v AS (SELECT carrier, delay_days, count(*) AS n FROM d GROUP BY 1, 2),

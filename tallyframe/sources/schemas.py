@@ -93,7 +93,19 @@ STAR_SCHEMAS: dict[str, T.StructType] = {
         "event_id long, ts ts, user_id long, event_type string, value double, props string"),
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {**SHOP_SCHEMAS, **STAR_SCHEMAS}
+# Coupons of the shop, corrections of its order lines, and the lines of an SQL script.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "coupons": _schema(
+        "coupon_id long, coupon_name string, discount_type string, value int, min_spend int, valid_from date, valid_to date"),
+    "coupon_redemptions": _schema(
+        "redemption_id long, coupon_id long, customer_id long, order_id long, discount_applied int, redeemed_at ts"),
+    "line_corrections": _schema(
+        "correction_id long, order_line_id long, quantity int, unit_price int, item_discount int, item_status string, "
+        "corrected_at ts", nullable=("unit_price",)),
+    "script_lines": _schema("line_no long, line string"),
+}
+
+ALL_SCHEMAS: dict[str, T.StructType] = {**SHOP_SCHEMAS, **STAR_SCHEMAS, **FURTHER_SCHEMAS}
 
 # Declared code domains of the shop, after trimming and NFC normalisation.
 ITEM_STATUSES = ("정상", "취소", "반품")  # normal, cancelled, returned
@@ -118,6 +130,7 @@ CART_OPEN = "장바구니"
 CART_ABANDONED = "이탈"
 CART_CONVERTED = "전환"
 RETURN_REJECTED = "반려"  # return request rejected
+RETURN_DONE = "완료"  # return request completed
 
 # Orders whose items minus discounts reach this many won ship for free.
 FREE_SHIPPING_THRESHOLD = 50000

@@ -12,8 +12,8 @@ import os
 
 import duckdb
 
-JOB_MODULES = tuple(f"tallyframe.plans.{m}" for m in ("orders", "products", "delivery", "quality", "questions")) + (
-    "tallyframe.streaming.shop_streams",)
+JOB_MODULES = tuple(f"tallyframe.plans.{m}" for m in ("orders", "products", "delivery", "quality", "questions", "journeys", "reports")) + (
+    "tallyframe.streaming.shop_streams", "tallyframe.sources.sql_script")
 
 
 def reference_pairs() -> list[tuple[str, object, str]]:
