@@ -20,7 +20,8 @@ from tallyframe.session import build_session
 JOB_MODULES = ("tallyframe.plans.orders", "tallyframe.plans.products", "tallyframe.plans.delivery",
                "tallyframe.plans.quality", "tallyframe.plans.questions", "tallyframe.plans.retail",
                "tallyframe.plans.journeys", "tallyframe.plans.reports",
-               "tallyframe.streaming.shop_streams")
+               "tallyframe.plans.coupons", "tallyframe.plans.corrections", "tallyframe.plans.exports", "tallyframe.plans.forecast", "tallyframe.sources.sql_script",
+               "tallyframe.streaming.shop_streams", "tallyframe.streaming.reminders")
 
 
 def jobs() -> dict:

@@ -9,11 +9,13 @@ from tallyframe.functions.dates import month_of
 from tallyframe.functions.text import clean_code
 from tallyframe.operators.pairs import count_pairs
 from tallyframe.operators.quality import union_all
+from tallyframe.operators.quantiles import exact_quantiles
 from tallyframe.operators.tree import ancestors
 from tallyframe.plans.shop_core import (
     SQL_COUNTED_LINES,
     SQL_RECONCILED_ORDERS,
     counted_lines,
+    customers_once,
     line_seller,
     orders_once,
     reconciled_orders,
@@ -178,3 +180,21 @@ SELECT seller_id, month, sum(n)::BIGINT AS lines, sum(s)::BIGINT AS sales, coale
        (sum(s) - coalesce(sum(r), 0))::BIGINT AS payout
 FROM e GROUP BY 1, 2
 """
+
+
+def order_value_quantiles_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of order value per customer grade, over orders that are not cancelled."""
+    t = Tables(spark, root)
+    grades = customers_once(t).select("customer_id", clean_code("grade").alias("grade"))
+    orders = reconciled_orders(t).where(F.col("order_status") != CANCELLED).select("customer_id", "total_amount")
+    values = write_table(orders.join(grades, "customer_id").select("grade", "total_amount"), output_path(spark, "shop", "order_values", root))
+    found = exact_quantiles(values, ["grade"], "total_amount", {"median_total": (1, 2), "p90_total": (9, 10)})
+    return found.select("grade", F.col("rows").alias("orders"), "median_total", "p90_total")
+
+
+ORDER_VALUE_QUANTILES_BY_GRADE_SQL = f"""
+WITH {SQL_RECONCILED_ORDERS},
+c AS (SELECT DISTINCT customer_id, nfc_normalize(trim(grade)) AS grade FROM customers)
+SELECT grade, count(*) AS orders, quantile_disc(total_amount, 0.5) AS median_total, quantile_disc(total_amount, 0.9) AS p90_total
+FROM recon JOIN c USING (customer_id) WHERE order_status <> '취소' GROUP BY 1
+"""

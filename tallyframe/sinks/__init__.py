@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has completed."""
+    fs, _, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def completed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` (folders ``v<number>``) whose write completed."""
     fs, hroot, jvm = _fs(spark, root)
@@ -65,3 +73,17 @@ def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     again replaces the partial files.
     """
     return write_table(df, version_path(root, version))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file at one of ``paths``, or right under it, is replaced or added."""
+    seen = []
+    for path in paths:
+        fs, hpath, _ = _fs(spark, path)
+        seen += sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
+    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:12]
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of the table at ``path`` that ``df`` has rows for; other files stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

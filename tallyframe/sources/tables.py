@@ -65,3 +65,9 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same folder with some tables taken from DataFrames instead."""
+        other = Tables(self.spark, self.root)
+        other._cache = self._cache | tables
+        return other
