@@ -1,9 +1,10 @@
 """Global positions and running sums without a single-partition window.
 
 ``Window.orderBy`` with no partition moves every row into one task. Here the
-rows are range-partitioned on the full sort key instead; each range is
-numbered and summed in its own task, and each range's offset is the running
-total of the ranges before it, computed on a table with one row per range.
+rows are range-partitioned and sorted on the full sort key instead; rows are
+numbered where they lie, so positions take one shuffle, and each range's offset is
+the running total of the ranges before it, computed on a table with one row per
+range. Running sums add a window within each range.
 The range-partitioned rows are checkpointed first so the ranges stay the same
 for both passes and survive the loss of an executor.
 """
@@ -36,13 +37,14 @@ def global_positions(df: DataFrame, order: Sequence[Column], position_col: str =
     running = running or {}
     spark = df.sparkSession
     n = partitions or _shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # In sorted ranges the running id holds the range above bit 33 and the row's place in it below.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).withColumns(
+        {"_range": F.shiftright("_id", 33), "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1}).drop("_id")
     if checkpoint:
         work_dir(spark)
         ranged = ranged.checkpoint(eager=True)
-    in_range = Window.partitionBy("_range").orderBy(*order)
-    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_pos", F.row_number().over(in_range))
+    local = ranged
+    upto = Window.partitionBy("_range").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for out, src in running.items():
         local = local.withColumn(f"_run_{out}", F.sum(src).over(upto))
 

@@ -123,7 +123,7 @@ def seller_pareto(spark: SparkSession, root: str) -> DataFrame:
     sellers = seller_revenue(Tables(spark, root))
     ranked = global_positions(sellers, [F.col("revenue").desc(), F.col("seller_id").asc()],
                               position_col="rank", running={"_cum": "revenue"})
-    total = sellers.select(F.sum("revenue")).scalar()
+    total = ranked.select(F.sum("revenue")).scalar()  # from the stored ranks, not from the lines again
     before = (F.col("_cum") - F.col("revenue")).cast("decimal(38,0)")
     return ranked.select(
         "seller_id", "revenue", F.col("rank").cast("int"),
@@ -385,15 +385,18 @@ FROM a
 
 
 def distinct_product_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Per product: live lines and a HyperLogLog++ estimate of distinct buyers."""
+    """Per product: live lines and distinct buyers, exact.
+
+    Lines are counted per product and customer first, which combines in every task and
+    moves less than a sketch per product would, as most products have few buyers.
+    """
     t = Tables(spark, root)
     lines = (t.order_lines.select("order_line_id", "order_id", "product_id",
                                   clean_code("item_status").alias("item_status"))
              .where(F.col("item_status") != CANCELLED).dropDuplicates(["order_line_id"])
              .join(orders_once(t).select("order_id", "customer_id"), "order_id"))
-    return lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", 0.01).cast("double").alias("buyers_estimate"))
+    per_buyer = lines.groupBy("product_id", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_buyer.groupBy("product_id").agg(F.sum("lines").alias("lines"), F.count("customer_id").cast("double").alias("buyers_estimate"))
 
 
 def return_rate_by_root_category_reason(spark: SparkSession, root: str) -> DataFrame:

@@ -54,12 +54,15 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
 
 def _split(df: DataFrame, reason: Column, clean_cols: list[Column], spark: SparkSession,
            dataset: str, table: str, out: str | None, root: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with ``reason``); return the clean table."""
+    """Write clean rows and quarantined rows (with ``reason``); return the clean table.
+
+    The input is evaluated once, into a table split by outcome from which both are made.
+    """
     base = out or output_path(spark, dataset, table, root)
-    tagged = df.withColumn("_reason", reason)
-    quarantine = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    write_table(quarantine, base + "_quarantine")
-    return write_table(tagged.where(F.col("_reason").isNull()).select(*clean_cols), base)
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
+    checked = write_table(df.withColumn("reason", reason).withColumn("outcome", outcome), base + "_checked", partition_by=["outcome"])
+    write_table(checked.where("outcome = 'rejected'").drop("outcome"), base + "_quarantine")
+    return write_table(checked.where("outcome = 'clean'").select(*clean_cols), base)
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
