@@ -23,11 +23,11 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     One scan: rows are counted per key and content first, which combines
     map-side, so copies of a row collapse in every task before they move and
     different rows of one key spread over all tasks. Contents are told apart by
-    a SHA-256 of all columns, nulls equal to nulls, so no full row is shuffled.
+    128 bits of hashes over all columns, nulls equal to nulls, so no full row is shuffled.
     """
-    # JSON holds times to the millisecond unless told otherwise.
-    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    content = F.sha2(F.to_json(F.struct(*df.columns), times), 256)
+    # Hashes pass over nulls, so which columns are null is hashed too.
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    content = F.struct(*[F.xxhash64(F.lit(salt), *values) for salt in (0, 1)])
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).cast("long").alias("key_value"), content.alias("_content")).agg(F.count(F.lit(1)).alias("_copies"))
               .groupBy("key_value").agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))

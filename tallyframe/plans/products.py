@@ -318,11 +318,11 @@ FROM m
 def category_mix_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per root category and quarter, its share and change from the prior quarter."""
     t = Tables(spark, root)
-    lines = _lines_with_order_time(t, ("category_id",))
-    per = (lines.join(category_roots(t), F.col("product_category_id") == F.col("category_id"))
-           .groupBy(quarter_of("ordered_at").alias("quarter"),
-                    F.col("root_id").alias("category_id"))
-           .agg(F.sum("revenue").alias("revenue")))
+    orders = orders_once(t).select("order_id", quarter_of("ordered_at").alias("quarter"))
+    # Summed per product and quarter, before the catalogue joins.
+    sums = sold_lines(t).join(orders, "order_id").groupBy("product_id", "quarter").agg(F.sum("revenue").alias("revenue"))
+    per = (sums.join(t.products.select("product_id", "category_id"), "product_id").join(category_roots(t), "category_id")
+           .groupBy("quarter", F.col("root_id").alias("category_id")).agg(F.sum("revenue").alias("revenue")))
     # One row per quarter and root: a small table, so the share window is cheap.
     share = per.withColumn("share", F.try_divide(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("quarter"))))
     prev = per.select(F.add_months("quarter", 3).alias("quarter"), "category_id",

@@ -52,16 +52,21 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return reason
 
 
+def _with_stored(df: DataFrame) -> DataFrame:
+    return df.withColumn("stored", F.struct(*df.columns))
+
+
 def _split(df: DataFrame, reason: Column, clean_cols: list[Column], spark: SparkSession,
            dataset: str, table: str, out: str | None, root: str) -> DataFrame:
     """Write clean rows and quarantined rows (with ``reason``); return the clean table.
 
     The input is evaluated once, into a table split by outcome from which both are made.
+    The quarantine holds rows as they came, which ``df`` keeps in ``stored``.
     """
     base = out or output_path(spark, dataset, table, root)
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
     checked = write_table(df.withColumn("reason", reason).withColumn("outcome", outcome), base + "_checked", partition_by=["outcome"])
-    write_table(checked.where("outcome = 'rejected'").drop("outcome"), base + "_quarantine")
+    write_table(checked.where("outcome = 'rejected'").select("stored.*", "reason"), base + "_quarantine")
     return write_table(checked.where("outcome = 'clean'").select(*clean_cols), base)
 
 
@@ -367,7 +372,7 @@ def conform_order_lines(spark: SparkSession, root: str, out: str | None = None)
     orders = t.shop_orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
     products = t.products.select("product_id", F.col("seller_id").alias("_product_seller"),
                                  F.lit(True).alias("_product_known"))
-    lines = (lines_once(t).withColumn("item_status", clean_code("item_status"))
+    lines = (_with_stored(lines_once(t)).withColumn("item_status", clean_code("item_status"))
              .join(orders, "order_id", "left").join(products, "product_id", "left"))
     checks = [
         ("bad_item_status", F.col("item_status").isin(*ITEM_STATUSES)),
@@ -395,7 +400,7 @@ WHERE nfc_normalize(trim(l.item_status)) IN ('정상', '취소', '반품') AND l
 def conform_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split distinct sessions into clean, normalised sessions and a quarantine."""
     t = Tables(spark, root)
-    sessions = (t.sessions.dropDuplicates(["session_id"])
+    sessions = (_with_stored(t.sessions.dropDuplicates(["session_id"]))
                 .withColumn("device", lower_code("device")).withColumn("channel", clean_code("channel")))
     checks = [
         ("bad_device", F.col("device").isin(*DEVICES)),
@@ -423,8 +428,8 @@ SELECT * FROM s WHERE device IN ('mobile', 'desktop', 'tablet')
 def conform_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split distinct customers into clean, normalised records and a quarantine."""
     t = Tables(spark, root)
-    customers = customers_once(t).select(
-        "customer_id", F.lower(trim_ws("email")).alias("email"), upper_code("gender").alias("gender"),
+    customers = _with_stored(customers_once(t)).select(
+        "stored", "customer_id", F.lower(trim_ws("email")).alias("email"), upper_code("gender").alias("gender"),
         "birth_year", "signup_at", clean_code("acq_source").alias("acq_source"),
         lower_code("signup_channel").alias("signup_channel"), clean_code("grade").alias("grade"),
         clean_code("region").alias("region"))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tallyframe.operators.quality import union_all
 from tallyframe.session import output_path
 from tallyframe.sources.schemas import SHOP_SCHEMAS, as_nullable
-from tallyframe.streaming.feeds import file_stream, read_upserted
+from tallyframe.streaming.feeds import FILES_PER_BATCH, file_stream, read_upserted
 
 WAIT_DAYS = 7
 REMINDER_SCHEMA = T.StructType([T.StructField("cart_id", T.LongType()), T.StructField("customer_id", T.LongType()),
@@ -69,7 +69,7 @@ def _decide_batch(out: str):
 
 
 def run_cart_reminders(spark: SparkSession, carts: str, orders: str, out: str, checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = FILES_PER_BATCH):
     """Start the stream over the two feeds; returns the streaming query."""
     cart_rows = file_stream(spark, carts, as_nullable(SHOP_SCHEMAS["carts"]), max_files_per_trigger).select(
         "cart_id", "customer_id", F.col("created_at").alias("at"))

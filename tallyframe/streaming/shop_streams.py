@@ -43,10 +43,10 @@ ORDER_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _run(query_df: DataFrame, out: str, checkpoint: str, available_now: bool):
+def _run(query_df: DataFrame, out: str, keys: list[str], schema: T.StructType, checkpoint: str, available_now: bool):
     writer = (query_df.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(out)))
+              .foreachBatch(upsert_batches(out, keys, schema)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -67,7 +67,7 @@ def session_funnel_updates(spark: SparkSession, source: str) -> DataFrame:
 def run_session_funnel_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                               available_now: bool = True):
     """Start the session funnel stream from ``source``; returns the streaming query."""
-    return _run(session_funnel_updates(spark, source), out, checkpoint, available_now)
+    return _run(session_funnel_updates(spark, source), out, ["day", "channel"], SESSION_FUNNEL_SCHEMA, checkpoint, available_now)
 
 
 def read_session_funnel(spark: SparkSession, out: str) -> DataFrame:
@@ -105,7 +105,7 @@ def order_totals_updates(spark: SparkSession, source: str, products: DataFrame)
 def run_order_totals_stream(spark: SparkSession, source: str, products: DataFrame, out: str,
                             checkpoint: str, available_now: bool = True):
     """Start the order totals stream from ``source``; returns the streaming query."""
-    return _run(order_totals_updates(spark, source, products), out, checkpoint, available_now)
+    return _run(order_totals_updates(spark, source, products), out, ["order_id"], ORDER_TOTALS_SCHEMA, checkpoint, available_now)
 
 
 def read_order_totals(spark: SparkSession, out: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_first_failed_check_is_the_reason(spark, table_dir):
     held = {r.order_line_id: r.reason for r in spark.read.parquet(out + "_quarantine").collect()}
     assert clean == {1: (7, "정상")}
     assert held == {2: "bad_item_status", 3: "bad_quantity", 4: "unknown_order", 5: "unknown_product"}
+
+
+def test_quarantine_holds_rows_as_they_came(spark, table_dir):
+    import datetime as dt
+
+    from tallyframe.sources.schemas import SHOP_SCHEMAS, as_nullable
+    dirty = (1, " No Address ", "m ", None, dt.date(2024, 1, 1), "검색 ", "APP", "VIP", None)
+    table_dir("customers", [dirty], as_nullable(SHOP_SCHEMAS["customers"]))
+    out = os.path.join(table_dir.folder, "conformed")
+    assert conform_customers(spark, table_dir.folder, out).count() == 0
+    assert tuple(spark.read.parquet(out + "_quarantine").first()) == (*dirty, "bad_email")

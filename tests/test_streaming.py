@@ -7,7 +7,10 @@ import shutil
 import tempfile
 import unicodedata
 
+from pyspark.sql import types as T
+
 from tallyframe.sources.schemas import SHOP_SCHEMAS, as_nullable
+from tallyframe.streaming.feeds import read_upserted, upsert_batches
 from tallyframe.streaming.shop_streams import (
     read_order_totals,
     read_session_funnel,
@@ -72,3 +75,13 @@ def test_order_totals_stream_restart(spark):
     got = {r.order_id: (r.counted_lines, r.items_amount, r.discount_amount)
            for r in read_order_totals(spark, out).collect()}
     assert got == {100: (1, 2000, 100), 200: (0, 0, 0)}
+
+
+def test_compacted_batches_give_the_same_table(spark, tmp_path):
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("value", T.LongType())])
+    write = upsert_batches(str(tmp_path / "out"), ["key"], schema, compact_every=3)
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):  # one batch is repeated
+        write(spark.createDataFrame([(batch % 4, batch), (100 + batch, batch)], schema), batch)
+        current = dict(map(tuple, read_upserted(spark, str(tmp_path / "out"), ["key"], schema).collect()))
+        assert current == {b % 4: b for b in range(batch + 1)} | {100 + b: b for b in range(batch + 1)}
+    assert sorted(os.listdir(tmp_path / "out_compacted")) == ["v00000002", "v00000005"]
