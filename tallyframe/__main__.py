@@ -17,11 +17,10 @@ import sys
 
 from tallyframe.session import build_session
 
-JOB_MODULES = ("tallyframe.plans.orders", "tallyframe.plans.products", "tallyframe.plans.delivery",
-               "tallyframe.plans.quality", "tallyframe.plans.questions", "tallyframe.plans.retail",
-               "tallyframe.plans.journeys", "tallyframe.plans.reports",
-               "tallyframe.plans.coupons", "tallyframe.plans.corrections", "tallyframe.plans.exports", "tallyframe.plans.forecast", "tallyframe.sources.sql_script",
-               "tallyframe.streaming.shop_streams", "tallyframe.streaming.reminders")
+JOB_MODULES = (
+    *(f"tallyframe.plans.{name}" for name in ("orders", "products", "delivery", "quality", "questions", "retail", "journeys",
+                                              "reports", "coupons", "corrections", "exports", "forecast")),
+    "tallyframe.sources.sql_script", "tallyframe.datasets.enlarge", "tallyframe.streaming.shop_streams", "tallyframe.streaming.reminders")
 
 
 def jobs() -> dict:

@@ -13,7 +13,8 @@ import os
 import duckdb
 
 JOB_MODULES = tuple(f"tallyframe.plans.{m}" for m in ("orders", "products", "delivery", "quality", "questions", "journeys", "reports", "coupons", "corrections", "exports")) + (
-    "tallyframe.streaming.shop_streams", "tallyframe.streaming.reminders", "tallyframe.sources.sql_script")
+    "tallyframe.streaming.shop_streams", "tallyframe.streaming.reminders", "tallyframe.sources.sql_script",
+    "tallyframe.datasets.enlarge")
 
 
 def reference_pairs() -> list[tuple[str, object, str]]:
