@@ -1,11 +1,12 @@
 """Targets follow the weights and caps; copies meet them."""
 
+import math
 import re
 from collections import defaultdict
 
 import pytest
 
-from tallyframe.llm.mixture import document_mix, mix_documents, with_copies
+from tallyframe.llm.mixture import balanced_duals, document_mix, mix_documents, with_copies
 from tallyframe.llm.storage import corpus_table
 
 
@@ -41,6 +42,38 @@ def test_mix_meets_targets_and_reruns_agree(spark, folder):
     assert sorted(rows) == sorted(document_mix(spark, folder).collect())
 
 
+def plain_dual(sizes, target):
+    """The dual by halving an interval, for sizes of one source."""
+    taken = lambda dual: sum(s * math.exp(min(dual * s, math.log(3))) for s in sizes)
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if taken(middle) < target else (low, middle)
+    return high
+
+
+def test_rates_equal_a_plain_solution(spark):
+    sizes = {0: [1, 2, 2, 3, 50, 400], 1: [10] * 20 + [35, 60_000], 2: [7, 9, 9], 3: [5] * 8, 4: [3, 4, 1000]}
+    factors = {0: 0.2, 1: 1.7, 2: 3.0, 3: 1.0, 4: 2.99}
+    sources = spark.createDataFrame([(p, sum(s), factors[p] * sum(s)) for p, s in sizes.items()], "place long, source_size long, target double")
+    counts = spark.createDataFrame([(p, size, s.count(size)) for p, s in sizes.items() for size in set(s)], "place long, size long, n long")
+    rate = lambda dual, size: math.exp(min(dual * size, math.log(3)))
+    duals = {r.place: r.dual for r in balanced_duals(sources, counts).collect()}
+    for place, of_source in sizes.items():
+        want = plain_dual(of_source, factors[place] * sum(of_source))
+        assert [rate(duals[place], s) for s in of_source] == pytest.approx([rate(want, s) for s in of_source], rel=1e-4), place
+
+
+def test_longer_documents_change_more(spark):
+    # Source a must shrink and b must grow, so long texts of a and short ones of b are taken less often.
+    rows = [(i, "word " * (20 if i % 2 else 200), "ab"[i % 4 // 2]) for i in range(4000)] + [(i, "word " * 300, "a") for i in range(4000, 5000)]
+    taken = defaultdict(list)
+    for r in with_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 2.0)).collect():
+        taken[r.document.source, r["size"]].append(r.copies)
+    mean = {key: sum(copies) / len(copies) for key, copies in taken.items()}
+    assert mean["a", 20] > mean["a", 200] > mean["a", 300] and mean["b", 200] > mean["b", 20]
+
+
 def test_one_long_document_is_made_up_for_by_short_ones(spark):
     rows = [(0, "long " * 5000, "a")] + [(i, "short text", "a") for i in range(1, 5001)] + [(i, "x y z", "b") for i in range(5001, 9001)]
     taken = defaultdict(int)
