@@ -1,8 +1,8 @@
 """Sanitising personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. Corpus counts then
-tell how strongly a word that stands near such a value reveals it: the pointwise
-mutual information of both, as a share of the information in the value itself.
+tell how strongly a word that stands in the same texts as such a value reveals it: the
+pointwise mutual information of both, as a share of the information in the value itself.
 Words above the disclosure thresholds are generalised or removed wherever they occur.
 """
 
@@ -23,8 +23,8 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "generalise", "remove")
 GENERALISE, REMOVE = 0.9, 0.97  # disclosure from 0 (none) to 1 (the word implies the value)
-MIN_TEXTS = 3  # different texts in which a word must stand near a value
-NEAR_WORDS, NEAR_CHARS = 5, 100
+MIN_TEXTS = 3  # different texts that must hold both a word and a value
+WORD = r"\p{L}+"
 _BLOCK = 512
 
 
@@ -53,20 +53,16 @@ def _running(sums: Column) -> Column:
         block, lambda x: x + total - F.element_at(block, -1))))
 
 
-def _spans(rows: DataFrame, name: str, pattern: Column, kind: Column | str) -> DataFrame:
+def _spans(rows: DataFrame, name: str, pattern: Column, kind: str) -> DataFrame:
     """Add ``name``, the spans of the pattern's matches in ``text``: leftmost, non-overlapping, in code points."""
-    fixed = isinstance(kind, str)
-    # What lies between the matches gives their places and surroundings.
+    # What lies between the matches gives their places.
     steps = F.zip_with("_gaps", "_hits", lambda gap, hit: F.length(gap) + F.coalesce(F.length(hit), F.lit(0)))
     n = F.size("_hits")
-    around = F.zip_with(F.slice("_gaps", 1, n), F.slice("_gaps", 2, n), lambda before, after: F.struct(
-        F.right(before, F.lit(NEAR_CHARS)).alias("before"), F.left(after, F.lit(NEAR_CHARS)).alias("after")))
     ended = F.zip_with(F.slice("_ends", 1, n), "_hits", lambda end, hit: F.struct(
-        (end - F.length(hit)).alias("start"), (F.lit(KINDS.index(kind)) if fixed else kind(hit)).alias("kind"),
+        (end - F.length(hit)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
         end.alias("end"), hit.alias("hit")))
-    span = F.zip_with(ended, around, lambda span, near: span.withField("near", near))
-    found = F.filter(span, lambda s: _valid(kind, s["hit"])) if fixed else span
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,hit:string,near:struct<before:string,after:string>>>")
+    found = F.filter(ended, lambda s: _valid(kind, s["hit"])) if kind in PATTERNS else ended
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,hit:string>>")
     return (rows.withColumn("_hits", F.coalesce(F.regexp_extract_all("text", pattern, F.lit(0)), F.array().cast("array<string>")))
             .withColumn("_gaps", F.when(n > 0, F.split("text", pattern, -1)))
             .withColumn("_ends", F.when(n > 0, _running(steps)))
@@ -75,65 +71,74 @@ def _spans(rows: DataFrame, name: str, pattern: Column, kind: Column | str) -> D
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != "")
-
-
-def _nearest(words: Column) -> Column:
-    """The first ``NEAR_WORDS`` words of three letters or more, and as many shorter ones, so that neither crowd out the others."""
-    return F.concat(F.slice(F.filter(words, lambda word: F.length(word) > 2), 1, NEAR_WORDS),
-                    F.slice(F.filter(words, lambda word: F.length(word) <= 2), 1, NEAR_WORDS))
-
-
-def _surroundings(found: DataFrame) -> DataFrame:
-    """Each place of a protected value: its document's ``row``, the ``value`` and the words ``near`` it."""
-    span = F.col("span")
-    near = F.concat(_nearest(F.reverse(_words(span["near"]["before"]))), _nearest(_words(span["near"]["after"])))
-    return (found.where(F.size("base") > 0).select("row", F.explode("base").alias("span"))
-            .select("row", F.lower(span["hit"]).alias("value"), F.array_distinct(near).alias("near")))
+    """The different words, runs of letters in lower case, of a text."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), F.lower))
 
 
 def _copies(found: DataFrame) -> DataFrame:
     """``row`` of every document whose text an earlier row holds, with ``copy`` true."""
     known = stored(found.select("row", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), "text-digests")
-    shared = known.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written first: a sum beside the join would keep all copies of a text in one task.
+    shared = stored(known.groupBy("digest").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-digests")
     return stored(known.join(shared, "digest").where("row != first").select("row", F.lit(True).alias("copy")), "text-copies")
 
 
-def disclosing_words(found: DataFrame) -> DataFrame:
-    """``word`` and ``disclosure``, for words that give at least ``GENERALISE`` of a protected value's information.
+def _alike(held: DataFrame, name: str, min_texts: int) -> tuple[DataFrame, DataFrame]:
+    """Terms by the texts that hold them: ``term`` with ``name``, and ``row`` with each ``name`` it holds.
+
+    ``name`` has the number ``n`` of texts, at least ``min_texts``, and two hashes of which they
+    are. Terms of the same texts share it, so they are counted together, however many there are.
+    """
+    texts = F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("row")).alias("these"),
+                     F.bit_xor(F.xxhash64(F.lit(name), "row")).alias("those"))
+    terms = stored(held.groupBy("term").agg(texts.alias(name)).where(F.col(name)["n"] >= min_texts), f"{name}-terms")
+    return terms, stored(held.join(terms, "term").select("row", name).distinct(), f"{name}-texts")
+
+
+def disclosing_words(found: DataFrame, min_texts: int = MIN_TEXTS, generalise: float = GENERALISE) -> DataFrame:
+    """``word`` and ``disclosure``, for words that give at least ``generalise`` of a protected value's information.
 
-    All counts are of different texts, so copies of a document change nothing.
+    ``found`` has ``row``, ``text`` and the spans ``base`` of values. A word may stand anywhere
+    in the texts of a value, but for e-mail addresses. Pairs in fewer than ``min_texts`` texts say
+    too little. All counts are of different texts, so copies of a document change nothing.
     """
     copies = _copies(found)
-    # An anti-join would be moved below the split into words and could shuffle whole texts.
     once = lambda rows: rows.join(copies, "row", "left").where(F.col("copy").isNull()).drop("copy")
-    places = stored(once(_surroundings(found)), "surroundings")
     n = F.lit(float(max(2, found.count() - copies.count())))
-    information = F.greatest(F.log2(n / F.col("n_value")), F.lit(1.0))
-    disclosure = lambda n_word: 1 + F.log2(F.col("both") / F.col(n_word)) / information
-    n_value = places.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    together = (places.select("row", "value", F.explode("near").alias("word")).distinct()
-                .groupBy("value", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_TEXTS))
-    # Texts that have a word near any value are some of those that have it, so words
+    information = lambda n_value: F.greatest(F.log2(n / n_value), F.lit(1.0))
+    disclosure = lambda both, n_word, n_value: 1 + F.log2(both / n_word) / information(n_value)
+
+    holders = found.where(F.size("base") > 0)
+    values = F.array_distinct(F.transform("base", lambda s: F.lower(s["hit"])))
+    _, value_texts = _alike(stored(once(holders.select("row", F.explode(values).alias("term"))), "values"), "value", min_texts)
+    # Words are split before the join, so that it moves no whole text.
+    around = holders.select("row", _words(F.regexp_replace("text", PATTERNS["email"], " ")).alias("words"))
+    around = stored(around.join(stored(value_texts.select("row").distinct(), "value-rows"), "row").select("row", F.explode("words").alias("term")), "around")
+    words, word_texts = _alike(around, "near", min_texts)
+    # Texts that have a word and any value are some of those that have the word, so words
     # that disclose too little even by this count need no count over the corpus.
-    n_near = (places.select("row", F.explode("near").alias("word")).distinct()
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n_near")))
-    pairs = stored(together.join(n_value, "value").join(n_near, "word").where(disclosure("n_near") >= GENERALISE), "pairs")
-    candidates = stored(pairs.select("word").distinct(), "candidates")
-    held = found.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(candidates, "word")
-    n_word = once(held).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    return (pairs.join(n_word, "word").groupBy("word").agg(F.max(disclosure("n_word")).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
-
-
-def find_personal_data(documents: DataFrame) -> DataFrame:
+    enough = lambda both: disclosure(both, F.col("near.n"), F.col("value.n")) >= generalise
+    pairs = (value_texts.join(word_texts, "row").where(enough(F.least("near.n", "value.n")))
+             .groupBy("near", "value").agg(F.count(F.lit(1)).alias("both")).where((F.col("both") >= min_texts) & enough(F.col("both"))))
+    pairs = stored(pairs.select("near", "both", F.col("value.n").alias("n_value")).distinct(), "pairs")
+    candidates = stored(words.join(pairs, "near").select(F.col("term").alias("word"), "both", "n_value"), "candidates")
+    held = found.select("row", F.explode(_words(F.col("text"))).alias("word")).join(stored(candidates.select("word").distinct(), "candidate-words"), "word")
+    n_word = stored(once(held).groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "word-counts")
+    return (candidates.join(n_word, "word").groupBy("word").agg(F.max(disclosure(F.col("both"), F.col("n_word"), F.col("n_value"))).alias("disclosure"))
+            .where(F.col("disclosure") >= generalise))
+
+
+def find_personal_data(documents: DataFrame, min_texts: int = MIN_TEXTS, generalise: float = GENERALISE,
+                       remove: float = REMOVE) -> DataFrame:
     """``documents`` with ``base`` and ``spans``: the patterns' spans, and these with disclosing words.
 
     All columns stay, but for earlier ones of these names. A span has ``start``
     and ``end`` (exclusive) in code points, ``kind``, a place in ``KINDS``, and the
     text ``hit``; spans are ordered by start, then kind. Disclosing words within
-    another span are left out. Null and empty texts have no spans; copies of a
-    text count once.
+    another span are left out. A word discloses if it gives the share ``generalise`` of a
+    value's information, and goes from ``remove`` on; both must share ``min_texts`` different texts.
+    Null and empty texts have no spans, very long ones are searched whole, copies of
+    a text count once, and an empty table gives an empty result.
     """
     kept = F.struct(*[c for c in documents.columns if c not in ("base", "spans")]).alias("document")
     rows = documents.select(kept, F.col("text").alias("text"), F.monotonically_increasing_id().alias("row"))
@@ -142,18 +147,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(*[F.col(f"_{kind}") for kind in PATTERNS]))
     found = stored(rows.select("row", "document", base.alias("base")), "patterns").withColumn("text", F.col("document.text"))
 
-    words = stored(disclosing_words(found), "disclosing")
-    held = (found.select("row", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
-            .groupBy("row").agg(F.sort_array(F.collect_list("word")).alias("words"),
-                                F.collect_list(F.when(F.col("disclosure") >= REMOVE, F.col("word"))).alias("removed")))
-    rows = found.join(stored(held, "held-words"), "row", "left")
-    pattern = F.when(F.col("words").isNotNull(), F.concat(
-        F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})")))
-    kind = lambda hit: F.when(F.array_contains("removed", F.lower(hit)), KINDS.index("remove")).otherwise(KINDS.index("generalise"))
-    rows = _spans(rows, "_words", pattern, kind)
+    words = stored(disclosing_words(found, min_texts, generalise), "disclosing")
+    holders = stored(found.select("row", F.explode(_words(F.col("text"))).alias("word")).join(words, "word").select("row").distinct(), "holders")
+    places = _spans(found.join(holders, "row").select("row", "text"), "places", F.lit(WORD), "generalise")
+    places = places.select("row", F.explode("places").alias("s")).withColumn("word", F.lower("s.hit")).join(words, "word")
+    kind = F.when(F.col("disclosure") >= remove, KINDS.index("remove")).otherwise(KINDS.index("generalise"))
+    hidden = places.groupBy("row").agg(F.collect_list(F.struct("s.start", kind.alias("kind"), "s.end", "s.hit")).alias("_words"))
+    rows = found.join(stored(hidden, "hidden-words"), "row", "left").withColumn("_words", F.coalesce("_words", F.filter("base", lambda s: F.lit(False))))
     apart = F.filter("_words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    plain = lambda spans: F.transform(spans, lambda s: s.dropFields("near"))
-    return rows.select("document.*", plain("base").alias("base"), plain(F.array_sort(F.concat("base", apart))).alias("spans"))
+    return rows.select("document.*", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
 
 
 def sanitised_text() -> Column:

@@ -1,11 +1,15 @@
 """Base spans equal a plain pattern search; disclosing words follow corpus counts."""
 
 import hashlib
+import random
 import re
+from collections import Counter, defaultdict
+from math import log2
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.llm.sanitise import KINDS, PATTERNS, document_personal_data, find_personal_data, sanitised_text
+from tallyframe.llm.sanitise import KINDS, PATTERNS, disclosing_words, document_personal_data, find_personal_data, sanitised_text
 from tallyframe.llm.storage import corpus_table
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -96,3 +100,47 @@ def test_short_names_disclose(spark):
     assert not any(name in text for name, _ in people for text in rows.values())
     assert rows[0] == "Letters for  go to [EMAIL] on weekdays"
     assert all(rows[i] == texts[i] for i in range(len(hints) * len(people), len(texts)))
+
+
+def plain_disclosure(texts, min_texts, generalise):
+    texts = set(texts)
+    words = lambda text: {w.lower() for w in re.findall(r"[^\W\d_]+", text)}
+    n_word, n_value, both = Counter(), Counter(), defaultdict(Counter)
+    for text in texts:
+        n_word.update(words(text))
+        values = {m[0] for m in re.finditer(PLAIN["email"], text)}
+        n_value.update(values)
+        for value in values:
+            both[value].update(words(re.sub(PLAIN["email"], " ", text)))
+    found = {}
+    for value, counts in both.items():
+        for word, n in counts.items():
+            score = 1 + log2(n / n_word[word]) / max(1.0, log2(len(texts) / n_value[value]))
+            if n >= min_texts and score >= generalise:
+                found[word] = max(score, found.get(word, 0.0))
+    return found
+
+
+@pytest.mark.parametrize("min_texts, generalise", [(3, 0.9), (2, 0.6)])
+def test_disclosure_equals_plain_counts(spark, min_texts, generalise):
+    # Made-up texts: each address has words of its own, which other texts hold now and then.
+    rng, letters = random.Random(5), "abcdefghij"
+    texts = []
+    for i in range(400):
+        who = rng.choice(letters)
+        own = [f"{who}{rng.choice(letters)}" for _ in range(3)] + rng.choices(letters, k=6) + ["every"]
+        texts.append(" ".join(own) + (f" {who}{who}.box@example.org" if rng.random() < 0.8 else "") + " 7" * rng.randrange(3))
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts + texts[:50])), "doc_id long, text string"))
+    got = {r.word: r.disclosure for r in disclosing_words(found.withColumn("row", F.col("doc_id")), min_texts, generalise).collect()}
+    want = plain_disclosure(texts, min_texts, generalise)
+    assert want and got == pytest.approx(want)
+
+
+def test_name_far_from_its_value(spark):
+    # A made-up letter head: hundreds of words part the name from the address.
+    plain = " ".join(f"the harbour opens on day {i} of the week" for i in range(100))
+    texts = [f"Marlowe {'x' * i} {plain} quiet.harbour@example.org" for i in range(1, 5)] + [f"{plain} {'y' * i}" for i in range(1, 60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.clean for r in find_personal_data(documents).select("doc_id", sanitised_text().alias("clean")).collect()}
+    assert all("Marlowe" not in rows[i] and plain in rows[i] for i in range(4))
+    assert all(rows[i] == texts[i] for i in range(4, len(texts)))
