@@ -9,8 +9,11 @@ from tallyframe.llm.storage import stored
 
 
 def _toward_least(links: DataFrame, above_only: bool) -> DataFrame:
-    """Link the neighbours of every node ``a`` to the smallest among them and itself."""
-    least = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    """Link the neighbours of every node ``a`` to the smallest among them and itself.
+
+    The smallest are written first: a sum beside the join would keep all links of a hub in one task.
+    """
+    least = stored(links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low")), "least")
     moved = links.join(least, "a")
     if above_only:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -4,6 +4,7 @@ Fingerprints that differ in at most ``radius`` of 64 bits agree on at least two
 of ``radius + 2`` blocks of bits. Those that share two blocks meet in one group.
 There the bits are stored as planes: plane b holds bit b of every fingerprint of
 the group, so one pass of bitwise adders counts the distances to all of them.
+A large group is cut again by blocks of the bits that its keys leave open.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,6 +25,7 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+LARGE_GROUP = 4096  # fingerprints; a larger group is cut again
 _CHUNK = 1 << 16  # shingle hashes counted at once
 
 
@@ -107,15 +109,31 @@ def _links_in(prints: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
                 yield value, int(prints[low.bit_length() - 1])
 
 
-def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``print`` values within ``radius`` bits."""
-    width, blocks = 64 / (radius + 2), []
-    for i in range(radius + 2):
-        low, high = round(i * width), round((i + 1) * width)
-        blocks.append(((1 << high) - 1) ^ ((1 << low) - 1))
-    masks = [np.uint64(a | b).astype(np.int64).item() for a, b in combinations(blocks, 2)]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
-    dealt = prints.select(F.explode(keys).alias("key"), "print").repartition("key").sortWithinPartitions("key", "print")
+def _masks(bits: list[int], blocks: int) -> list[int]:
+    """``bits`` cut into ``blocks`` of near-equal size, each as a mask."""
+    edges = [round(i * len(bits) / blocks) for i in range(blocks + 1)]
+    return [sum(1 << b for b in bits[low:high]) for low, high in zip(edges, edges[1:])]
+
+
+def _keys(salt: list, masks: list[int]) -> Column:
+    """One key per mask, of the fingerprint's bits under it."""
+    signed = [np.uint64(mask).astype(np.int64).item() for mask in masks]
+    return F.array(*[F.xxhash64(*salt, F.lit(i), F.col("print").bitwiseAND(F.lit(mask))) for i, mask in enumerate(signed)])
+
+
+def near_links(prints: DataFrame, radius: int = RADIUS, large_group: int = LARGE_GROUP) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct ``print`` values within ``radius`` bits.
+
+    Groups of more than ``large_group`` are cut by ``radius + 1`` blocks of their open bits.
+    At most ``radius`` of these can differ, so no link is lost.
+    """
+    masks = [a | b for a, b in combinations(_masks(list(range(64)), radius + 2), 2)]
+    dealt = prints.select("print", F.posexplode(_keys([], masks)).alias("pair", "key"))
+    large = stored(dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > large_group).select("key", F.lit(True).alias("large")), "large-groups")
+    again = F.array(*[_keys([F.col("key")], _masks([b for b in range(64) if not mask >> b & 1], radius + 1)) for mask in masks])
+    dealt = dealt.join(large, "key", "left").select(
+        F.explode(F.when(F.col("large"), F.get(again, F.col("pair"))).otherwise(F.array("key"))).alias("key"), "print")
+    dealt = dealt.repartition("key").sortWithinPartitions("key", "print")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((0, 2), np.int64)

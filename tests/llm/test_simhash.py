@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.simhash import BitPlanes, document_near_duplicates, near_duplicates
+from tallyframe.llm.simhash import BitPlanes, document_near_duplicates, near_duplicates, near_links
 from tallyframe.llm.storage import corpus_table
 
 
@@ -71,3 +71,17 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 131)}
     assert len(found) == 70
+
+
+def test_large_groups_are_cut_without_losing_links(spark):
+    # Fingerprints that agree in their lower half, so they share groups; some are a few bits apart.
+    rng = np.random.default_rng(2)
+    far = rng.integers(0, 1 << 32, 300, np.uint64) << np.uint64(32)
+    near = np.array([int(p) ^ sum(1 << int(b) for b in rng.choice(64, 1 + i % 5, replace=False)) for i, p in enumerate(far)], np.uint64)
+    prints = dict(enumerate(np.unique(np.concatenate((far, near))).tolist()))
+    rows = spark.createDataFrame([(np.uint64(p).astype(np.int64).item(),) for p in prints.values()], "print long")
+    place = {np.uint64(p).astype(np.int64).item(): i for i, p in prints.items()}
+    for large_group in (20, 10_000):
+        links = [(place[r.a], place[r.b]) for r in near_links(rows, large_group=large_group).collect()]
+        found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert {i: i for i in prints} | {r.node: r.root for r in found} == plain_components(prints)
