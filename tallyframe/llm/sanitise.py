@@ -148,12 +148,14 @@ def find_personal_data(documents: DataFrame, min_texts: int = MIN_TEXTS, general
     found = stored(rows.select("row", "document", base.alias("base")), "patterns").withColumn("text", F.col("document.text"))
 
     words = stored(disclosing_words(found, min_texts, generalise), "disclosing")
-    holders = stored(found.select("row", F.explode(_words(F.col("text"))).alias("word")).join(words, "word").select("row").distinct(), "holders")
-    places = _spans(found.join(holders, "row").select("row", "text"), "places", F.lit(WORD), "generalise")
-    places = places.select("row", F.explode("places").alias("s")).withColumn("word", F.lower("s.hit")).join(words, "word")
-    kind = F.when(F.col("disclosure") >= remove, KINDS.index("remove")).otherwise(KINDS.index("generalise"))
-    hidden = places.groupBy("row").agg(F.collect_list(F.struct("s.start", kind.alias("kind"), "s.end", "s.hit")).alias("_words"))
-    rows = found.join(stored(hidden, "hidden-words"), "row", "left").withColumn("_words", F.coalesce("_words", F.filter("base", lambda s: F.lit(False))))
+    forms = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    held = (found.select("row", F.explode(forms).alias("form")).withColumn("word", F.lower("form")).join(words, "word")
+            .groupBy("row").agg(F.sort_array(F.collect_list("form")).alias("forms"),
+                                F.collect_list(F.when(F.col("disclosure") >= remove, F.col("form"))).alias("removed")))
+    rows = found.join(stored(held, "held-words"), "row", "left")
+    pattern = F.when(F.col("forms").isNotNull(), F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("forms", "|"), F.lit(r")(?!\p{L})")))
+    rows = _spans(rows, "_words", pattern, "generalise").withColumn("_words", F.transform("_words", lambda s: F.when(
+        F.array_contains("removed", s["hit"]), s.withField("kind", F.lit(KINDS.index("remove")))).otherwise(s)))
     apart = F.filter("_words", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     return rows.select("document.*", "base", F.array_sort(F.concat("base", apart)).alias("spans"))
 
