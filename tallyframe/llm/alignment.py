@@ -40,6 +40,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _LONG_BLANK = re.compile(r"\s{1000}")
 _JOINED = 1 << 18  # characters encoded at once
+PARTS_AT_ONCE = 2  # a part's row takes several megabytes
 # How byte-level BPE splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -265,7 +266,7 @@ def align_documents(documents: DataFrame, tokenizers: str | None = None) -> Data
             yield _aligned_part(first + number, part.column(0).to_pylist(), part.column(1).to_pylist(), _vocabularies(*models))
 
     limit_batches(documents.sparkSession)
-    aligned = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PART_DDL), "aligned")
+    aligned = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PART_DDL), "aligned", rows_at_once=PARTS_AT_ONCE)
     counts = stored(aligned.select(F.explode(F.arrays_zip("pairs", "holders")).alias("pair"))
                     .groupBy(F.col("pair.pairs").alias("pair")).agg(F.sum("pair.holders").alias("count")), "pair-counts")
     token = F.shiftright("pair", 32).alias("token")

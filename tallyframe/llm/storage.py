@@ -33,13 +33,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/corpus-{label}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and return the written table.
 
     Later steps read files instead of recomputing the plan, a lost executor
     loses nothing, and the planner knows the table's size, so it broadcasts
     the table only below the session's broadcast threshold.
+
+    A task holds a whole row group in memory, when it writes and when it reads.
+    ``rows_at_once`` limits the rows of a group, for tables whose rows are large.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,10 +5,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tallyframe.llm import alignment
 from tallyframe.llm.alignment import BYTE_BPE_FILE, PIECE_FILE, ByteTokens, PieceTokens, _models, align_documents, document_alignment
 from tallyframe.llm.storage import corpus_table
 
@@ -74,3 +76,20 @@ def test_odd_rows(spark, odd_documents, no_documents, vocabularies):
     texts = [tuple(r) for r in odd_documents.select("doc_id", "text").collect()]
     assert rows(align_documents(odd_documents)) == sorted(plain_rows(texts, vocabularies), key=str)
     assert align_documents(no_documents).collect() == []
+
+
+def test_few_parts_are_held_at_once(spark, monkeypatch):
+    """A task reads a row group as a whole, so the large rows of aligned parts lie in groups of few rows."""
+    written = {}
+
+    def stored(df, label, **options):
+        written[label] = store(df, label, **options)
+        return written[label]
+
+    store = alignment.stored
+    monkeypatch.setattr(alignment, "stored", stored)
+    texts = spark.range(5).coalesce(1).selectExpr("id AS doc_id", "repeat('one two ', 500000) AS text")
+    assert align_documents(texts).count() == 5
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in written["aligned"].inputFiles()]
+    assert sum(f.num_rows for f in files) == 5
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= alignment.PARTS_AT_ONCE
