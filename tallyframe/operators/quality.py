@@ -17,6 +17,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _content(df: DataFrame) -> Column:
+    """128 bits of hashes that tell rows of ``df`` apart."""
+    # Hashes pass over nulls, so which columns are null is hashed too.
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    return F.struct(*[F.xxhash64(F.lit(salt), *values) for salt in (0, 1)])
+
+
+def rows_differing(a: DataFrame, b: DataFrame) -> DataFrame:
+    """How many rows only one of two tables with equal columns has, copies counted, as one row ``rows_differing``.
+
+    Both tables are read once. Rows are told apart as in ``duplicate_keys``, so only hashes are shuffled.
+    """
+    sides = a.select(_content(a).alias("_content"), F.lit(1).alias("_side")).unionByName(
+        b.select(_content(b).alias("_content"), F.lit(-1).alias("_side")))
+    surplus = sides.groupBy("_content").agg(F.sum("_side").alias("_surplus"))
+    return surplus.agg(F.coalesce(F.sum(F.abs("_surplus")), F.lit(0)).alias("rows_differing"))
+
+
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values held by two or more rows, with how many distinct rows they hold.
 
@@ -25,9 +43,7 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     different rows of one key spread over all tasks. Contents are told apart by
     128 bits of hashes over all columns, nulls equal to nulls, so no full row is shuffled.
     """
-    # Hashes pass over nulls, so which columns are null is hashed too.
-    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
-    content = F.struct(*[F.xxhash64(F.lit(salt), *values) for salt in (0, 1)])
+    content = _content(df)
     counts = (df.where(F.col(key).isNotNull())
               .groupBy(F.col(key).cast("long").alias("key_value"), content.alias("_content")).agg(F.count(F.lit(1)).alias("_copies"))
               .groupBy("key_value").agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")))

@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import accent_free_key, clean_code, email_key
-from tallyframe.operators.quality import duplicate_keys, orphans
+from tallyframe.operators.quality import duplicate_keys, orphans, rows_differing
 from tallyframe.operators.updates import fan_out, slot_fan_out, update, update_from
 
 
@@ -48,6 +48,17 @@ def test_duplicate_keys_tell_microseconds_apart(spark):
         assert got == [(1, 2, 2), (2, 2, 1)]
 
 
+def test_rows_differing_counts_copies_and_reads_tables_once(spark):
+    a = spark.range(6).selectExpr("IF(id < 3, 1, id) AS k", "IF(id = 5, NULL, 'x') AS v")
+    b = spark.range(7, 11).selectExpr("IF(id < 9, 1, id - 6) AS k", "IF(id = 10, NULL, 'x') AS v")
+    found = rows_differing(a, b)
+    assert found.first()[0] == a.exceptAll(b).count() + b.exceptAll(a).count() == 4
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 2
+    assert rows_differing(a, a.where("false")).first()[0] == 6
+    assert rows_differing(a, a).first()[0] == 0
+
+
 def test_orphans_ignore_null_keys(spark):
     child = spark.createDataFrame([(1,), (1,), (5,), (None,), (6,)], "fk long")
     parent = spark.createDataFrame([(1,), (2,)], "pk long")
