@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyframe.sources.tables import table_path
 
@@ -277,7 +278,7 @@ def category_trend(sales: DataFrame, items: DataFrame, products: DataFrame) -> D
     ``half`` is the first day of the half-year; ``share`` is the category's
     part of the half's revenue; ``unit_change`` compares units with the same
     category's previous half-year (null when it has no row there). Lines are
-    summed per category and half before the small windows and self-join run.
+    joined and summed per category and half once; windows over the few sums do the rest.
     """
     lines = (items.join(products.select("product_id", "dept_category"), "product_id")
              .join(sales.where(F.col("sale_status") == NORMAL_SALE).select("sale_id", "sold_at"), "sale_id"))
@@ -286,9 +287,11 @@ def category_trend(sales: DataFrame, items: DataFrame, products: DataFrame) -> D
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") - F.col("line_discount"))
         .cast("decimal(18,2)").alias("revenue"))
-    totals = per.groupBy("half").agg(F.sum("revenue").alias("_half_revenue"))
-    prev = per.select(F.add_months("half", 6).alias("half"), "dept_category", F.col("units").alias("prev_units"))
-    out = per.join(totals, "half").join(prev, ["half", "dept_category"], "left")
+    earlier = Window.partitionBy("dept_category").orderBy("half")
+    follows = F.col("dept_category").isNotNull() & (F.lag("half").over(earlier) == F.add_months("half", -6))
+    out = per.where(F.col("half").isNotNull()).withColumns({
+        "_half_revenue": F.sum("revenue").over(Window.partitionBy("half")),
+        "prev_units": F.when(follows, F.lag("units").over(earlier))})
     return out.select(
         "half", "dept_category", "units", "revenue",
         F.try_divide(F.col("revenue").cast("double"), F.col("_half_revenue").cast("double")).alias("share"),

@@ -3,6 +3,7 @@
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -128,3 +129,14 @@ def test_category_trend_compares_halves(spark):
     assert rows[(h2, "BEAUTY")].unit_change == -0.5 and rows[(h1, "BEAUTY")].prev_units is None
     assert rows[(h2, "BEAUTY")].revenue == Decimal("900.00")
     assert abs(rows[(h1, "FOOD")].share - 0.5) < 1e-12
+
+
+def test_category_trend_joins_lines_once(spark):
+    items = spark.range(40).selectExpr("id AS sale_id", "id % 4 AS product_id", "2 AS quantity", "CAST(10 AS decimal(12,2)) AS unit_price",
+                                       "CAST(1 AS decimal(12,2)) AS line_discount")
+    products = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(4)], "product_id long, dept_category string")
+    sales = spark.createDataFrame([(i, retail.NORMAL_SALE, datetime(2024, 1 + i % 12, 1)) for i in range(40)],
+                                  "sale_id long, sale_status string, sold_at timestamp_ntz")
+    trend = retail.category_trend(sales, items, products)
+    assert trend._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert sum(r.units for r in trend.collect()) == 80
