@@ -67,15 +67,16 @@ def order_events(t: Tables) -> DataFrame:
 def order_event_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every order's events, numbered by time, and keep events of no known order in a quarantine.
 
-    The feeds are read once into a table split by outcome; the log and the quarantine
-    (beside the log, its name ending in ``_without_order``) are made from it. An order's events
-    are numbered in slices of a day, so an order with very many events spreads over tasks.
+    The feeds are read once into a table with each event's outcome; the log and the quarantine
+    (beside the log, its name ending in ``_without_order``) are made from it. It is one table, as
+    a folder for each outcome would have every task sort its events once more, in memory. An order's
+    events are numbered in slices of a day, so an order with very many events spreads over tasks.
     """
     t = Tables(spark, root)
     known = t.shop_orders.select("order_id").distinct().withColumn("outcome", F.lit("known"))
     checked = order_events(t).join(known, "order_id", "left").withColumn("outcome", F.coalesce("outcome", F.lit("unknown")))
     path = out or output_path(spark, "shop", "order_events", root)
-    staged = write_table(checked, f"{path}_checked", partition_by=["outcome"])
+    staged = write_table(checked, f"{path}_checked")
     write_table(staged.where("outcome = 'unknown'").drop("outcome", "kind"), f"{path}_without_order")
     log = number_within(staged.where("outcome = 'known'").withColumn("day", F.to_date("event_at")), ["order_id"], "day", ["event_at", "kind", "source_id"])
     return write_table(log.select("order_id", "seq", "event", "event_at", "source_id"), path)

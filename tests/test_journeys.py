@@ -1,6 +1,7 @@
 """Visits that led to orders and the events that followed them, on small made-up tables."""
 
 import datetime as dt
+import os
 
 from tallyframe.plans.journeys import attribute_orders_to_sessions, order_event_log
 from tallyframe.sources.schemas import SHOP_SCHEMAS, as_nullable
@@ -58,3 +59,12 @@ def test_event_log(spark, table_dir):
                        (2, 1, "shipped", at(1), 41), (2, 2, "ordered", at(2), 2)]
         quarantine = sorted((r.event, r.order_id, r.source_id) for r in spark.read.parquet(f"{out}_without_order").collect())
         assert quarantine == [("paid", 99, 32), ("return_requested", None, 61), ("reviewed", 98, 71)]
+
+
+def test_events_are_staged_without_a_sort_by_outcome(spark, table_dir):
+    write(table_dir, {"shop_orders": [order(1, 7, at(2))], "payments": [(32, 99, "카드", "p", 1, "승인", at(3))],
+                      "shipments": [], "order_lines": [], "return_requests": [], "reviews": []})
+    order_event_log(spark, table_dir.folder, f"{table_dir.folder}/log")
+    # A folder for each outcome would need its rows sorted.
+    assert not [name for name in os.listdir(f"{table_dir.folder}/log_checked") if name.startswith("outcome=")]
+    assert {(r.event, r.outcome) for r in spark.read.parquet(f"{table_dir.folder}/log_checked").collect()} == {("ordered", "known"), ("paid", "unknown")}
