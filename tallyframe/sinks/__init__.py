@@ -12,9 +12,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
     Overwrite makes the job idempotent: a rerun, also after a stop part way,
     leaves the same files. Returning the table read back cuts the lineage, so
-    later steps read the files instead of recomputing the plan.
+    later steps read the files instead of recomputing the plan. Zstandard
+    makes the files smaller than Spark's default codec does.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,11 +1,14 @@
 """Reruns and stops part way leave the same tables."""
 
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from tallyframe.plans.delivery import merge_shipment_updates
 from tallyframe.plans.quality import ingest_shop_tables
-from tallyframe.sinks import read_latest, version_path
+from tallyframe.sinks import read_latest, version_path, write_table
 
 
 def test_ingest_twice_gives_the_same_tables(spark, data_root):
@@ -45,3 +48,9 @@ def test_jobs_read_the_ingested_namespace(spark, data_root):
     raw = sorted(map(tuple, product_margin(spark, folder).collect()))
     ingested = sorted(map(tuple, product_margin(spark, out).collect()))
     assert raw == ingested
+
+
+def test_written_tables_are_compressed_with_zstandard(spark, table_dir):
+    write_table(spark.range(1000), f"{table_dir.folder}/numbers")
+    parts = glob.glob(f"{table_dir.folder}/numbers/*.parquet")
+    assert parts and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in parts} == {"ZSTD"}
