@@ -65,12 +65,13 @@ def stockout_rate_and_lost_value(inventory: DataFrame, products: DataFrame) -> D
     A snapshot is a stock-out when on hand is below the safety stock; its lost
     value is max(safety - on hand, 0) x the product's price.
     """
-    j = inventory.join(products.select("product_id", "dept_category", "unit_price"), "product_id")
-    short = F.greatest(F.col("safety_qty") - F.col("on_hand_qty"), F.lit(0))
+    # Only what is short goes through the join: one column, mostly zero, in place of two.
+    short = inventory.select("store_id", "product_id", F.greatest(F.col("safety_qty") - F.col("on_hand_qty"), F.lit(0)).alias("_short"))
+    j = short.join(products.select("product_id", "dept_category", "unit_price"), "product_id")
     return j.groupBy("store_id", "dept_category").agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.count_if(F.col("on_hand_qty") < F.col("safety_qty")).alias("stockouts"),
-        F.sum(short.cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(18,2)").alias("lost_value"),
+        F.count_if(F.col("_short") > 0).alias("stockouts"),
+        F.sum(F.col("_short").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(18,2)").alias("lost_value"),
     ).withColumn("stockout_rate", F.col("stockouts") / F.col("snapshots"))
 
 
