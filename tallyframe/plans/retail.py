@@ -102,12 +102,13 @@ def promotion_lift(sales: DataFrame, items: DataFrame, products: DataFrame,
     promotion are reported; ``other_days`` counts the days of the whole sales
     period that no promotion covered.
     """
-    lines = (items.join(products.select("product_id", "dept_category"), "product_id")
+    revenue = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") - F.col("line_discount")
+    # The category, a text, joins in last, so that lines are moved without it.
+    lines = (items.select("sale_id", "product_id", revenue.alias("revenue"))
              .join(sales.where(F.col("sale_status") == NORMAL_SALE)
-                   .select("sale_id", "store_id", F.to_date("sold_at").alias("day")), "sale_id"))
-    daily = lines.groupBy("store_id", "dept_category", "day").agg(
-        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") - F.col("line_discount"))
-        .alias("revenue"))
+                   .select("sale_id", "store_id", F.to_date("sold_at").alias("day")), "sale_id")
+             .join(products.select("product_id", "dept_category"), "product_id"))
+    daily = lines.groupBy("store_id", "dept_category", "day").agg(F.sum("revenue").alias("revenue"))
     first_day = sales.select(F.min(F.to_date("sold_at"))).scalar()
     last_day = sales.select(F.max(F.to_date("sold_at"))).scalar()
     promo_days = (promotions.select(
